@@ -9,9 +9,14 @@ quality gate) or write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from filingflow.plans import models, quality, reports
-from filingflow.sources.tables import read_raw_basic, read_raw_services
+from filingflow.plans import intake, loads, models, quality, reports
+from filingflow.schemas import BASIC_LOAD_COLUMNS, BASIC_RESOURCE, SERVICE_COLUMNS, SERVICES_RESOURCE
+from filingflow.sources import pages as api
+from filingflow.sources.tables import (
+    new_run_dir, read_api_pages, read_raw_basic, read_raw_services,
+)
 
 
 def _layers(spark: SparkSession, base_dir: str):
@@ -113,3 +118,191 @@ def version_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three pass/fail checks together."""
     return quality.quality_gate(*_layers(spark, base_dir))
+
+
+# Landed API pages -----------------------------------------------------------
+
+
+
+class MissingPageError(RuntimeError):
+    """A requested data page has no good response, so its records would be lost."""
+
+
+def land_pages(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
+    """Land the chosen good response of every data request once, then read it back.
+
+    Fails when some data request has no good response: decoding the rest would
+    silently replace a year with partial data.
+    """
+    missing = api.missing_responses(pages).limit(5).collect()
+    if missing:
+        raise MissingPageError(f"data requests without a good response: {missing}")
+    api.chosen_data_pages(pages).write.mode("overwrite").partitionBy("resource").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return land_pages(spark, read_api_pages(spark, base_dir), new_run_dir(spark, "landed_pages"))
+
+
+def page_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The response used for every requested data page, failed and truncated attempts skipped."""
+    return api.page_responses(read_api_pages(spark, base_dir))
+
+
+def decode_basic_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One text row per distinct application record, every field the API sent kept."""
+    return api.decode_records(_landed(spark, base_dir), BASIC_RESOURCE)
+
+
+def decode_service_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One text row per distinct line-item record."""
+    return api.decode_records(_landed(spark, base_dir), SERVICES_RESOURCE)
+
+
+def discover_record_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field name the API sent per resource, with how many records carry it."""
+    return api.discover_record_keys(api.chosen_data_pages(read_api_pages(spark, base_dir)))
+
+
+def source_count_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Server-reported record counts against decoded records."""
+    pages = read_api_pages(spark, base_dir)
+    return api.source_count_check(pages, api.chosen_data_pages(pages))
+
+
+def fetch_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each fetch's good pages cover its whole result."""
+    return api.fetch_completeness(read_api_pages(spark, base_dir))
+
+
+def retry_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HTTP retries per request and whether it finally succeeded."""
+    return api.retry_audit(read_api_pages(spark, base_dir))
+
+
+def _decoded(spark: SparkSession, base_dir: str, landed: DataFrame | None = None):
+    landed = landed if landed is not None else api.chosen_data_pages(read_api_pages(spark, base_dir))
+    return (api.decode_records(landed, BASIC_RESOURCE),
+            api.decode_records(landed, SERVICES_RESOURCE))
+
+
+def apply_year_floor(spark: SparkSession, base_dir: str, floor: int | None = intake.DEFAULT_FLOOR) -> DataFrame:
+    """Decoded records of both resources at or above the year floor."""
+    basic, services = _decoded(spark, base_dir)
+    out = None
+    for resource, recs in ((BASIC_RESOURCE, basic), (SERVICES_RESOURCE, services)):
+        kept = intake.year_floor_filter(recs, floor).select(
+            F.lit(resource).alias("resource"), "fetch_id", "row_id", "funding_year")
+        out = kept if out is None else out.unionByName(kept)
+    return out
+
+
+def quarantine_bad_records(spark: SparkSession, base_dir: str,
+                           floor: int | None = intake.DEFAULT_FLOOR) -> DataFrame:
+    """Records that cannot be loaded, with the first rule they fail; written aside."""
+    basic, services = _decoded(spark, base_dir)
+    rejected = None
+    for resource, recs in ((BASIC_RESOURCE, basic), (SERVICES_RESOURCE, services)):
+        _, bad = intake.split_quarantine(recs, floor)
+        bad = bad.select(F.lit(resource).alias("resource"), "fetch_id", "row_id", "reason")
+        rejected = bad if rejected is None else rejected.unionByName(bad)
+    path = new_run_dir(spark, "quarantine")
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def high_water_marks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Greatest row id loaded per fetch and resource; stored for the next run."""
+    marks = api.high_water_marks(api.chosen_data_pages(read_api_pages(spark, base_dir)))
+    path = new_run_dir(spark, "high_water_marks")
+    marks.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def batch_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funding years a landed batch will replace, per resource."""
+    basic, services = _decoded(spark, base_dir)
+    out = None
+    for resource, recs in ((BASIC_RESOURCE, basic), (SERVICES_RESOURCE, services)):
+        ys = intake.batch_years(intake.year_floor_filter(recs)).select(
+            F.lit(resource).alias("resource"), "funding_year", "records")
+        out = ys if out is None else out.unionByName(ys)
+    return out
+
+
+# Loads ----------------------------------------------------------------------
+
+
+
+def _floored_batches(spark: SparkSession, base_dir: str):
+    basic, services = _decoded(spark, base_dir, _landed(spark, base_dir))
+    return intake.year_floor_filter(basic), intake.year_floor_filter(services)
+
+
+def load_initial_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First load: create the raw application table from the landed batch."""
+    basic, _ = _floored_batches(spark, base_dir)
+    return loads.store_table(spark, basic, new_run_dir(spark, "raw_basic"), BASIC_LOAD_COLUMNS)
+
+
+def _stored_raw(spark: SparkSession, base_dir: str):
+    """The given raw tables stored as year-partitioned tables in a fresh folder."""
+    b_path, s_path = new_run_dir(spark, "raw_basic"), new_run_dir(spark, "raw_services")
+    b = loads.store_table(spark, read_raw_basic(spark, base_dir), b_path, BASIC_LOAD_COLUMNS)
+    s = loads.store_table(spark, read_raw_services(spark, base_dir), s_path, SERVICE_COLUMNS)
+    return (b_path, b), (s_path, s)
+
+
+def load_basic_replace_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reload raw applications, replacing exactly the batch's funding years."""
+    (b_path, _), _ = _stored_raw(spark, base_dir)
+    basic, _ = _floored_batches(spark, base_dir)
+    return loads.replace_years(spark, b_path, basic, BASIC_LOAD_COLUMNS)
+
+
+def load_services_replace_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reload raw line items, replacing exactly the batch's funding years."""
+    _, (s_path, _) = _stored_raw(spark, base_dir)
+    _, services = _floored_batches(spark, base_dir)
+    return loads.replace_years(spark, s_path, services, SERVICE_COLUMNS)
+
+
+def _upsert_batch(recs: DataFrame) -> DataFrame:
+    ok = ~(F.col("application_number").isNull() | (F.trim("application_number") == "")
+           | F.col("funding_year").isNull() | (F.trim("funding_year") == ""))
+    return recs.where(ok)
+
+
+def upsert_basic_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge landed application versions into the raw table by version key."""
+    (b_path, _), _ = _stored_raw(spark, base_dir)
+    basic, _ = _decoded(spark, base_dir, _landed(spark, base_dir))
+    return loads.upsert_versions(spark, b_path, _upsert_batch(basic), BASIC_LOAD_COLUMNS,
+                                 one_per_key=True)
+
+
+def upsert_service_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the stored line items of every application version the fetch delivered."""
+    _, (s_path, _) = _stored_raw(spark, base_dir)
+    _, services = _decoded(spark, base_dir, _landed(spark, base_dir))
+    return loads.upsert_versions(spark, s_path, _upsert_batch(services), SERVICE_COLUMNS,
+                                 one_per_key=False)
+
+
+def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per table and year before and after the year-replacing reload; appended to an audit table."""
+    (b_path, b_before), (s_path, s_before) = _stored_raw(spark, base_dir)
+    b_before = b_before.checkpoint(eager=True)
+    s_before = s_before.checkpoint(eager=True)
+    basic, services = _floored_batches(spark, base_dir)
+    b_after = loads.replace_years(spark, b_path, basic, BASIC_LOAD_COLUMNS)
+    s_after = loads.replace_years(spark, s_path, services, SERVICE_COLUMNS)
+    audit = loads.load_audit(
+        {"raw_basic": b_before, "raw_services": s_before},
+        {"raw_basic": b_after, "raw_services": s_after},
+        {"raw_basic": intake.batch_years(basic), "raw_services": intake.batch_years(services)},
+        spark)
+    path = new_run_dir(spark, "load_audit")
+    audit.withColumn("audited_at", F.current_timestamp()).write.mode("append").parquet(path)
+    return spark.read.parquet(path).drop("audited_at")
