@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.plans import intake, loads, models, quality, reports
+from filingflow.plans import analyses, intake, loads, models, quality, reports
 from filingflow.schemas import BASIC_LOAD_COLUMNS, BASIC_RESOURCE, SERVICE_COLUMNS, SERVICES_RESOURCE
 from filingflow.sources import pages as api
 from filingflow.sources.tables import (
@@ -306,3 +306,136 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_run_dir(spark, "load_audit")
     audit.withColumn("audited_at", F.current_timestamp()).write.mode("append").parquet(path)
     return spark.read.parquet(path).drop("audited_at")
+
+
+# Analyses -------------------------------------------------------------------
+
+def orphan_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line items matching no staged application, with the reason."""
+    return analyses.orphan_lines(*_layers(spark, base_dir))
+
+
+def childless_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged applications without line items in their year."""
+    return analyses.childless_applications(*_layers(spark, base_dir))
+
+
+def version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequence and validity range of each stored application version."""
+    return analyses.version_history(read_raw_basic(spark, base_dir))
+
+
+def amendment_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often amendments change key fields."""
+    return analyses.amendment_field_changes(read_raw_basic(spark, base_dir))
+
+
+def version_pattern_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Combinations of versions per raw (number, year) pair."""
+    return analyses.version_pattern_counts(read_raw_basic(spark, base_dir))
+
+
+def line_changes_on_amendment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line items added and removed between Original and Current."""
+    return analyses.line_changes_on_amendment(read_raw_services(spark, base_dir))
+
+
+def late_amendments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current versions modified after their funding year began."""
+    return analyses.late_amendments(read_raw_basic(spark, base_dir))
+
+
+def entity_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest record per billed entity number; the directory table is overwritten."""
+    d = analyses.entity_directory(stg_basic(spark, base_dir))
+    path = new_run_dir(spark, "entity_directory")
+    d.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def entity_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity ranges of each billed entity's name and state."""
+    return analyses.entity_history(read_raw_basic(spark, base_dir))
+
+
+def entity_year_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applications and line items per entity and year, with the year before."""
+    return analyses.entity_year_activity(*_layers(spark, base_dir))
+
+
+def shared_rfp_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFP identifiers cited by several applications in a year."""
+    return analyses.shared_rfp_identifiers(stg_basic(spark, base_dir))
+
+
+def state_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applications and line items per state and year."""
+    return analyses.state_year_counts(*_layers(spark, base_dir))
+
+
+def service_type_share_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest year: service-type shares within each state."""
+    return analyses.service_type_share_by_state(*_layers(spark, base_dir))
+
+
+def yoy_volume_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-over-year change in applications and line items."""
+    return analyses.yoy_volume_trend(*_layers(spark, base_dir))
+
+
+def category_mix_by_applicant_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category split per applicant type and year."""
+    return analyses.category_mix_by_applicant_type(*_layers(spark, base_dir))
+
+
+def manufacturer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line items per manufacturer (spellings merged) and year."""
+    return analyses.manufacturer_counts(*_layers(spark, base_dir))
+
+
+def top_applications_by_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year, the ten applications with the most line items."""
+    return analyses.top_applications_by_lines(*_layers(spark, base_dir))
+
+
+def monthly_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applications per creation month and year."""
+    return analyses.monthly_filings(stg_basic(spark, base_dir))
+
+
+def certification_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from creation to certification per year."""
+    return analyses.certification_lag(stg_basic(spark, base_dir))
+
+
+def geo_grid_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applications per one-degree grid cell and year."""
+    return analyses.geo_grid_counts(stg_basic(spark, base_dir))
+
+
+def line_count_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applications above their year's 99th percentile of line items."""
+    return analyses.line_count_outliers(*_layers(spark, base_dir))
+
+
+def raw_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact repeated raw rows per version group."""
+    return analyses.raw_duplicate_rows(read_raw_basic(spark, base_dir), read_raw_services(spark, base_dir))
+
+
+def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of every raw column; appended to a history table with the run time."""
+    prof = analyses.column_profile(read_raw_basic(spark, base_dir), read_raw_services(spark, base_dir))
+    path = new_run_dir(spark, "column_profile_history")
+    prof.withColumn("profiled_at", F.current_timestamp()).write.mode("append").parquet(path)
+    return spark.read.parquet(path).drop("profiled_at")
+
+
+def domain_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw values outside the domains the reports assume."""
+    return analyses.domain_violations(read_raw_basic(spark, base_dir), read_raw_services(spark, base_dir))
+
+
+def text_variant_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names and codes written in several variants."""
+    return analyses.text_variant_audit(read_raw_basic(spark, base_dir), read_raw_services(spark, base_dir))
