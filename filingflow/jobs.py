@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.plans import analyses, intake, loads, models, quality, reports
+from filingflow.plans import analyses, intake, layers, loads, models, quality, reports
+from filingflow.plans import refresh as refresh_plan
 from filingflow.schemas import BASIC_LOAD_COLUMNS, BASIC_RESOURCE, SERVICE_COLUMNS, SERVICES_RESOURCE
 from filingflow.sources import pages as api
 from filingflow.sources.tables import (
-    new_run_dir, read_api_pages, read_raw_basic, read_raw_services,
+    new_run_dir, read_api_pages, read_partitioned_text, read_raw_basic, read_raw_services,
 )
 
 
@@ -138,7 +139,7 @@ def land_pages(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
     if missing:
         raise MissingPageError(f"data requests without a good response: {missing}")
     api.chosen_data_pages(pages).write.mode("overwrite").partitionBy("resource").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(api.LANDED_SCHEMA).parquet(path)
 
 
 def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -439,3 +440,56 @@ def domain_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_variant_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names and codes written in several variants."""
     return analyses.text_variant_audit(read_raw_basic(spark, base_dir), read_raw_services(spark, base_dir))
+
+
+# Stored layers and the gated refresh ---------------------------------------
+
+def materialize_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild and store the three layers in full; rows per layer."""
+    paths = layers.LayerPaths(new_run_dir(spark, "layers"))
+    return layers.materialize_layers(spark, read_raw_basic(spark, base_dir),
+                                     read_raw_services(spark, base_dir), paths)
+
+
+def run_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All seven reports from freshly stored layers, written and returned as (report, position, row_json)."""
+    root = new_run_dir(spark, "reporting")
+    paths = layers.LayerPaths(root + "/layers")
+    raw_b = read_raw_basic(spark, base_dir)
+    layers.materialize_layers(spark, raw_b, read_raw_services(spark, base_dir), paths)
+    return layers.write_reports(spark, paths, raw_b, root + "/reports")
+
+
+def refresh_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gated refresh over stored copies of the raw tables and the landed pages.
+
+    Returns the three verdict rows with ``gate_passed``. When the gate fails no
+    report is written; :func:`filingflow.plans.refresh.refresh` raises in that
+    case, and this job returns the verdict it carries.
+    """
+    root = new_run_dir(spark, "refresh")
+    (b_path, _), (s_path, _) = _stored_raw(spark, base_dir)
+    landed = land_pages(spark, read_api_pages(spark, base_dir), root + "/landed_pages")
+    try:
+        outcome = refresh_plan.refresh(spark, landed, b_path, s_path, root + "/layers",
+                                       root + "/reports")
+    except quality.QualityGateFailed as failed:
+        outcome = failed.outcome
+    return outcome.verdict
+
+
+def incremental_mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-replacing load followed by an incremental rebuild of the stored layers."""
+    root = new_run_dir(spark, "incremental")
+    (b_path, b_old), (s_path, _) = _stored_raw(spark, base_dir)
+    paths = layers.LayerPaths(root + "/layers")
+    layers.materialize_layers(spark, b_old, read_partitioned_text(spark, s_path, SERVICE_COLUMNS), paths)
+    b_old = b_old.checkpoint(eager=True)
+    basic, services = _floored_batches(spark, base_dir)
+    basic = basic.checkpoint(eager=True)
+    services = services.checkpoint(eager=True)
+    b_new = loads.replace_years(spark, b_path, basic, BASIC_LOAD_COLUMNS)
+    s_new = loads.replace_years(spark, s_path, services, SERVICE_COLUMNS)
+    by = intake.batch_years(basic).select(F.col("funding_year").alias("__y"))
+    sy = intake.batch_years(services).select(F.col("funding_year").alias("__y"))
+    return layers.incremental_refresh(spark, paths, b_old, b_new, s_new, by, sy)

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filingflow.functions.json import is_valid_json
 from filingflow.operators.dedup import keep_first_per_key
 from filingflow.schemas import (
-    BASIC_COLUMNS, BASIC_EXTRA_COLUMNS, BASIC_RESOURCE, ROW_ID_FIELD, SERVICE_COLUMNS,
+    API_PAGES_SCHEMA, BASIC_COLUMNS, BASIC_EXTRA_COLUMNS, BASIC_RESOURCE, ROW_ID_FIELD, SERVICE_COLUMNS,
     SERVICES_RESOURCE,
 )
 
@@ -80,11 +81,14 @@ def missing_responses(pages: DataFrame) -> DataFrame:
     return asked.join(answered, cond, "left_anti")
 
 
+LANDED_COLUMNS = ["page_id", "fetch_id", "run_no", "resource", "page_offset", "page_limit", "attempt",
+                  "requested_at", "body"]
+LANDED_SCHEMA = T.StructType([f for f in API_PAGES_SCHEMA.fields if f.name in LANDED_COLUMNS])
+
+
 def chosen_data_pages(pages: DataFrame) -> DataFrame:
     """Good responses of data requests, body included, ready to land."""
-    return good_responses(pages.where(F.col("select_clause").isNull())).select(
-        "page_id", "fetch_id", "run_no", "resource", "page_offset", "page_limit", "attempt",
-        "requested_at", "body")
+    return good_responses(pages.where(F.col("select_clause").isNull())).select(*LANDED_COLUMNS)
 
 
 def record_occurrences(landed: DataFrame) -> DataFrame:
