@@ -78,7 +78,7 @@ API_PAGES_SCHEMA = T.StructType([
     T.StructField("page_offset", T.LongType(), True),
     T.StructField("page_limit", T.IntegerType(), True),
     T.StructField("attempt", T.IntegerType(), True),
-    T.StructField("requested_at", T.TimestampType(), True),
+    T.StructField("requested_at", T.TimestampNTZType(), True),
     T.StructField("http_status", T.IntegerType(), True),
     T.StructField("body", T.StringType(), True),
 ])
