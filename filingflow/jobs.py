@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.plans import analyses, intake, layers, loads, models, quality, reports
+from filingflow.plans import analyses, estimates, intake, layers, loads, models, quality, reports
 from filingflow.plans import refresh as refresh_plan
 from filingflow.schemas import BASIC_LOAD_COLUMNS, BASIC_RESOURCE, SERVICE_COLUMNS, SERVICES_RESOURCE
 from filingflow.sources import pages as api
@@ -493,3 +493,25 @@ def incremental_mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     by = intake.batch_years(basic).select(F.col("funding_year").alias("__y"))
     sy = intake.batch_years(services).select(F.col("funding_year").alias("__y"))
     return layers.incremental_refresh(spark, paths, b_old, b_new, s_new, by, sy)
+
+
+# Estimates ------------------------------------------------------------------
+
+def approx_distinct_entities_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct entities and applications per year."""
+    return estimates.approx_distinct_entities_by_year(stg_basic(spark, base_dir))
+
+
+def approx_line_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated quantiles of line items per application, per year."""
+    return estimates.approx_line_quantiles(*_layers(spark, base_dir))
+
+
+def approx_top_manufacturers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heavy-hitter manufacturers by line items."""
+    return estimates.approx_top_manufacturers(read_raw_services(spark, base_dir))
+
+
+def approx_top_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated top ten states by applications."""
+    return estimates.approx_top_states(stg_basic(spark, base_dir))
