@@ -515,3 +515,8 @@ def approx_top_manufacturers(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_top_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated top ten states by applications."""
     return estimates.approx_top_states(stg_basic(spark, base_dir))
+
+
+def shared_contact_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applications grouped into organisations through shared entity numbers and e-mails."""
+    return analyses.shared_contact_clusters(stg_basic(spark, base_dir))

@@ -470,3 +470,32 @@ def text_variant_audit(raw_b: DataFrame, raw_s: DataFrame) -> DataFrame:
             F.lit(label).alias("column_name"), "canonical", "variants", "rows")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Clusters of one organisation ------------------------------------------------
+
+def shared_contact_clusters(stg_b: DataFrame) -> DataFrame:
+    """Applications of one organisation, linked through shared entity numbers or e-mails.
+
+    Links: equal non-NULL ``ben`` (exact), or equal ``contact_email`` /
+    ``authorized_person_email`` compared trimmed and lower-cased. A cluster is
+    a connected component; its id is its least application number.
+    """
+    from filingflow.operators.components import connected_components
+    apps = stg_b.where(F.col("application_number").isNotNull())
+    nodes = apps.select(F.col("application_number").alias("node"))
+
+    def mail(c):
+        return F.lower(F.trim(F.col(c)))
+
+    keys = F.array(
+        F.when(F.col("ben").isNotNull(), F.concat(F.lit("ben:"), F.col("ben"))),
+        F.when(F.col("contact_email").isNotNull(), F.concat(F.lit("mail:"), mail("contact_email"))),
+        F.when(F.col("authorized_person_email").isNotNull(),
+               F.concat(F.lit("mail:"), mail("authorized_person_email"))))
+    edges = (apps.select(F.col("application_number").alias("node"), F.explode(keys).alias("key"))
+                 .where(F.col("key").isNotNull()))
+    comp = connected_components(nodes, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes, "component").select(F.col("node").alias("application_number"),
+                                                F.col("component").alias("cluster_id"), "cluster_size")
