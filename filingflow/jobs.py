@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.plans import analyses, estimates, intake, layers, loads, models, quality, reports
+from filingflow.plans import analyses, estimates, intake, layers, learned, loads, models, quality, reports
 from filingflow.plans import refresh as refresh_plan
 from filingflow.schemas import BASIC_LOAD_COLUMNS, BASIC_RESOURCE, SERVICE_COLUMNS, SERVICES_RESOURCE
 from filingflow.sources import pages as api
@@ -520,3 +520,26 @@ def approx_top_states(spark: SparkSession, base_dir: str) -> DataFrame:
 def shared_contact_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Applications grouped into organisations through shared entity numbers and e-mails."""
     return analyses.shared_contact_clusters(stg_basic(spark, base_dir))
+
+
+# Learned and statistical jobs -------------------------------------------------
+
+def amendment_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk that each latest-year application will be amended, learned from earlier years."""
+    return learned.amendment_risk_model(read_raw_basic(spark, base_dir), read_raw_services(spark, base_dir))
+
+
+def service_category_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing or malformed service categories filled from line text."""
+    return learned.service_category_fill(read_raw_services(spark, base_dir))
+
+
+def application_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next year's applications and line items per state from the yearly trend."""
+    return learned.application_volume_forecast(*_layers(spark, base_dir))
+
+
+def anomalous_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applications with unusual line-item mixes, quantities or amendments."""
+    stg_b, stg_s = _layers(spark, base_dir)
+    return learned.anomalous_applications(stg_b, stg_s, read_raw_basic(spark, base_dir))
