@@ -18,10 +18,16 @@ def with_share_of_total(df: DataFrame, count_col: str, name: str) -> DataFrame:
     ``Window.partitionBy()``.
     """
     total = df.agg(F.sum(count_col)).scalar()
-    return df.withColumn(name, rounded_pct(F.col(count_col), total))
+    # Bound to a column first: the rounding formula reads its denominator
+    # several times, and a projected subquery is evaluated once.
+    return (df.withColumn("__total", total)
+              .withColumn(name, rounded_pct(F.col(count_col), F.col("__total")))
+              .drop("__total"))
 
 
 def with_share_within(df: DataFrame, groups: Sequence[str], count_col: str, name: str) -> DataFrame:
     """Add ``name`` = 100 * count / the count's sum within ``groups``."""
     total = F.sum(count_col).over(Window.partitionBy(*groups))
-    return df.withColumn(name, rounded_pct(F.col(count_col), total))
+    return (df.withColumn("__total", total)
+              .withColumn(name, rounded_pct(F.col(count_col), F.col("__total")))
+              .drop("__total"))
