@@ -36,10 +36,14 @@ def stg_basic(raw_basic: DataFrame) -> DataFrame:
 
     Preference: the lowest version rank, then the latest
     ``last_modified_datetime`` (NULL last), then the latest funding year (NULL
-    last). The remaining columns break any further tie so the result never
-    depends on partitioning. Years are *not* filtered first: a number filed in
-    two years survives once. Every row's year is cast strictly, so malformed
-    text fails the job even on a row that loses.
+    last). The remaining columns break any further tie. Only the whole row gives
+    a total order, and a total order is what makes the result independent of
+    partitioning and of the order rows arrive in: if an executor is lost and a
+    shuffle partition is recomputed, it picks the same winners. The price is
+    that the dedup reads every raw column; reports over the stored layer read
+    only their own. Years are *not* filtered first: a number filed in two years
+    survives once. Every row's year is cast strictly, so malformed text fails
+    the job even on a row that loses.
     """
     rest = [c for c in BASIC_COLUMNS if c not in ("application_number",)]
     ranked = raw_basic.select(*BASIC_COLUMNS).withColumn("__year", year_int("funding_year"))
