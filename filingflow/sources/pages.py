@@ -54,10 +54,13 @@ def body_records(body: Column) -> Column:
     """The records of a data body as ``array<map<string,string>>``.
 
     Nested values are kept as JSON text, other scalars as their text, JSON
-    null as NULL (the key is kept).
+    null as NULL (the key is kept). Bodies reaching here are valid JSON, so
+    ``FAILFAST`` only fires on a body of the wrong shape, which then fails the
+    job instead of silently turning records into NULLs.
     """
-    return (F.when(F.ltrim(body).startswith("["), F.from_json(body, "array<map<string,string>>"))
-             .otherwise(F.array(F.from_json(body, "map<string,string>"))))
+    strict = {"mode": "FAILFAST"}
+    return (F.when(F.ltrim(body).startswith("["), F.from_json(body, "array<map<string,string>>", strict))
+             .otherwise(F.array(F.from_json(body, "map<string,string>", strict))))
 
 
 def record_count(body: Column) -> Column:
