@@ -19,6 +19,7 @@ from filingflow.functions.text import canonical_text, trim_ws
 from filingflow.operators.dedup import keep_first_per_key
 from filingflow.operators.joins import count_children, distinct_keys
 from filingflow.operators.quantiles import kth_values
+from filingflow.operators.sequences import with_neighbours
 from filingflow.operators.shares import with_share_within
 from filingflow.operators.topk import top_k_per_group
 from filingflow.plans.models import CURRENT, ORIGINAL, latest_year
@@ -66,18 +67,22 @@ def childless_applications(stg_b: DataFrame, stg_s: DataFrame) -> DataFrame:
 # Versions ---------------------------------------------------------------------
 
 def version_history(raw_b: DataFrame) -> DataFrame:
-    """Sequence number and validity range of each stored version of each (number, year)."""
-    rows = raw_b.where(F.col("application_number").isNotNull()).select(*BASIC_COLUMNS).distinct()
-    part = ["application_number", "funding_year"]
-    w = Window.partitionBy(*part).orderBy(F.col("last_modified_datetime").asc_nulls_last(),
-                                          F.col("form_version").asc_nulls_first())
-    wall = Window.partitionBy(*part)
-    out = rows.select(*part, "form_version", "last_modified_datetime",
-                      F.row_number().over(w).alias("version_seq"),
-                      F.lead("last_modified_datetime").over(w).alias("valid_to"),
-                      F.count(F.lit(1)).over(wall).cast("int").alias("versions"))
-    return out.select(*part, "form_version", "last_modified_datetime", "version_seq", "valid_to",
-                      (F.col("version_seq") == F.col("versions")).alias("is_latest"), "versions")
+    """Sequence number and validity range of each stored version of each (number, year).
+
+    Positions and next versions come from :func:`with_neighbours`, so an
+    application with an unusually long history is spread over many tasks.
+    """
+    rows = (raw_b.where(F.col("application_number").isNotNull()).select(*BASIC_COLUMNS).distinct()
+                 .select("application_number", "funding_year", "form_version", "last_modified_datetime"))
+    seq = with_neighbours(rows, ["application_number", "funding_year"],
+                          [F.col("last_modified_datetime").asc_nulls_last(),
+                           F.col("form_version").asc_nulls_first()],
+                          ["last_modified_datetime"], positions=True)
+    return seq.select("application_number", "funding_year", "form_version", "last_modified_datetime",
+                      F.col("position").alias("version_seq"),
+                      F.col("next_last_modified_datetime").alias("valid_to"),
+                      (F.col("position") == F.col("group_rows")).alias("is_latest"),
+                      F.col("group_rows").cast("int").alias("versions"))
 
 
 AMENDMENT_FIELDS = ["ben", "billed_entity_name", "billed_entity_state", "contact_email",
@@ -176,30 +181,30 @@ def entity_directory(stg_b: DataFrame) -> DataFrame:
 
 
 def entity_history(raw_b: DataFrame) -> DataFrame:
-    """Each billed entity's (name, state) over time as validity ranges, one per change."""
+    """Each billed entity's (name, state) over time as validity ranges, one per change.
+
+    Rows equal in the six columns used cannot start a range of their own, so
+    they are deduplicated on those columns alone (the scan reads only them).
+    Neighbours come from :func:`with_neighbours`, which spreads an entity with
+    a very long history over many tasks.
+    """
+    cols = ["ben", "last_modified_datetime", "application_number", "form_version",
+            "billed_entity_name", "billed_entity_state"]
     rows = (raw_b.where(F.col("ben").isNotNull() & F.col("last_modified_datetime").isNotNull())
-                 .select(*BASIC_COLUMNS).distinct())
-    w = Window.partitionBy("ben").orderBy(
-        F.col("last_modified_datetime").asc(), F.col("application_number").asc_nulls_first(),
-        F.col("form_version").asc_nulls_first(), F.col("billed_entity_name").asc_nulls_first(),
-        F.col("billed_entity_state").asc_nulls_first())
-    prev_name = F.lag("billed_entity_name").over(w)
-    prev_state = F.lag("billed_entity_state").over(w)
-    first = F.row_number().over(w) == 1
-    changed = first | ~(F.col("billed_entity_name").eqNullSafe(prev_name)
-                        & F.col("billed_entity_state").eqNullSafe(prev_state))
-    starts = rows.select("ben", "billed_entity_name", "billed_entity_state",
-                         "last_modified_datetime", "application_number", "form_version",
-                         changed.alias("__start"))
-    starts = starts.where("__start")
-    w2 = Window.partitionBy("ben").orderBy(
-        F.col("last_modified_datetime").asc(), F.col("application_number").asc_nulls_first(),
-        F.col("form_version").asc_nulls_first(), F.col("billed_entity_name").asc_nulls_first(),
-        F.col("billed_entity_state").asc_nulls_first())
-    nxt = F.lead("last_modified_datetime").over(w2)
-    return starts.select("ben", "billed_entity_name", "billed_entity_state",
+                 .select(*cols).distinct())
+    order = [F.col("last_modified_datetime").asc(), F.col("application_number").asc_nulls_first(),
+             F.col("form_version").asc_nulls_first(), F.col("billed_entity_name").asc_nulls_first(),
+             F.col("billed_entity_state").asc_nulls_first()]
+    marked = with_neighbours(rows, ["ben"], order, ["billed_entity_name", "billed_entity_state"])
+    changed = ~F.col("has_prev") | ~(
+        F.col("billed_entity_name").eqNullSafe(F.col("prev_billed_entity_name"))
+        & F.col("billed_entity_state").eqNullSafe(F.col("prev_billed_entity_state")))
+    starts = marked.where(changed).select(*cols)
+    ranges = with_neighbours(starts, ["ben"], order, ["last_modified_datetime"])
+    return ranges.select("ben", "billed_entity_name", "billed_entity_state",
                          F.col("last_modified_datetime").alias("valid_from"),
-                         nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
+                         F.col("next_last_modified_datetime").alias("valid_to"),
+                         (~F.col("has_next")).alias("is_current"))
 
 
 def entity_year_activity(stg_b: DataFrame, stg_s: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from filingflow.functions.json import is_valid_json
 from filingflow.operators.dedup import keep_first_per_key
+from filingflow.operators.sequences import with_neighbours
 from filingflow.schemas import (
     API_PAGES_SCHEMA, BASIC_COLUMNS, BASIC_EXTRA_COLUMNS, BASIC_RESOURCE, ROW_ID_FIELD, SERVICE_COLUMNS,
     SERVICES_RESOURCE,
@@ -153,12 +154,11 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
     good offset is more than a page further on, or the page is full and none
     follows. The window runs over page metadata only, one row per page.
     """
-    from pyspark.sql import Window
     chosen = good_responses(pages.where(F.col("select_clause").isNull())).select(
         "fetch_id", "resource", "page_offset", "page_limit", "run_no",
         record_count(F.col("body")).alias("n"))
-    w = Window.partitionBy("fetch_id", "resource").orderBy("page_offset")
-    marked = chosen.withColumn("next_offset", F.lead("page_offset").over(w))
+    marked = with_neighbours(chosen, ["fetch_id", "resource"], [F.col("page_offset").asc()],
+                             ["page_offset"]).withColumnRenamed("next_page_offset", "next_offset")
     gap = (F.when(F.col("next_offset").isNotNull(),
                   (F.col("next_offset") - F.col("page_offset")) > F.col("page_limit"))
             .otherwise(F.col("n") >= F.col("page_limit")))
