@@ -106,11 +106,18 @@ def record_occurrences(landed: DataFrame) -> DataFrame:
 
 
 def distinct_records(landed: DataFrame, resource: str | None = None) -> DataFrame:
-    """One occurrence per (resource, fetch_id, row_id); copies on several pages are identical."""
+    """One occurrence per (resource, fetch_id, row_id): the copy on the latest page.
+
+    Copies on several pages should be identical; taking the latest page's copy
+    makes the choice deterministic, so a recomputed partition after a lost
+    executor picks the same record.
+    """
     occ = record_occurrences(landed)
     if resource is not None:
         occ = occ.where(F.col("resource") == resource)
-    return occ.dropDuplicates(["resource", "fetch_id", "row_id"])
+    latest = F.max_by(F.struct("page_id", "requested_at", "rec"), "page_id")
+    return (occ.groupBy("resource", "fetch_id", "row_id").agg(latest.alias("x"))
+               .select("resource", "fetch_id", "x.page_id", "x.requested_at", "row_id", "x.rec"))
 
 
 def decode_records(landed: DataFrame, resource: str) -> DataFrame:
