@@ -38,7 +38,7 @@ RESOURCE_COLUMNS = {
 RAW_COLUMNS = {BASIC_RESOURCE: BASIC_COLUMNS, SERVICES_RESOURCE: SERVICE_COLUMNS}
 
 
-def is_good(pages: DataFrame | None = None) -> Column:
+def is_good() -> Column:
     """Status 200 with a body that is valid JSON."""
     return (F.col("http_status") == 200) & is_valid_json("body")
 

@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingflow.schemas import (
@@ -125,10 +124,3 @@ def list_partitions(spark: SparkSession, path: str, partition_col: str = "fundin
             out[name.split("=", 1)[1]] = files
     return out
 
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(dtype: str = "string"):
-    return F.lit(None).cast(dtype)
