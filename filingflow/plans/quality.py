@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from filingflow.operators.shares import with_share_of_total
 from filingflow.schemas import APPLICATION_YEAR_KEY
 
+# Verdicts and the names under which each check reports.
 PASS, FAIL = "PASS", "FAIL"
+UNIQUE_KEY_CHECK = "stg_basic_pk_uniqueness"
+REFERENCES_CHECK = "referential_integrity"
+NOT_NULL_CHECK = "critical_nulls"
+DISTRIBUTION_CHECK = "form_version_distribution"
 
 
 class QualityGateFailed(RuntimeError):
@@ -33,7 +38,7 @@ def check_unique_key(stg_b: DataFrame) -> DataFrame:
     """Application numbers (NULL one value) that occur on more than one staged row."""
     dupes = stg_b.groupBy("application_number").count().where(F.col("count") > 1)
     agg = dupes.agg(F.count(F.lit(1)).alias("duplicate_count"))
-    return agg.select(F.lit("stg_basic_pk_uniqueness").alias("check_name"), "duplicate_count",
+    return agg.select(F.lit(UNIQUE_KEY_CHECK).alias("check_name"), "duplicate_count",
                       _status(F.col("duplicate_count")).alias("status"))
 
 
@@ -46,7 +51,7 @@ def check_references(stg_b: DataFrame, stg_s: DataFrame) -> DataFrame:
     per_key = stg_s.groupBy(*APPLICATION_YEAR_KEY).agg(F.count(F.lit(1)).alias("n"))
     orphans = per_key.join(stg_b.select(*APPLICATION_YEAR_KEY), APPLICATION_YEAR_KEY, "left_anti")
     agg = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphaned_services_count"))
-    return agg.select(F.lit("referential_integrity").alias("check_name"), "orphaned_services_count",
+    return agg.select(F.lit(REFERENCES_CHECK).alias("check_name"), "orphaned_services_count",
                       _status(F.col("orphaned_services_count")).alias("status"))
 
 
@@ -59,7 +64,7 @@ def check_not_null(stg_b: DataFrame) -> DataFrame:
         .alias("null_funding_years"),
     )
     ok = (F.col("null_application_numbers") == 0) & (F.col("null_funding_years") == 0)
-    return agg.select(F.lit("critical_nulls").alias("check_name"), "null_application_numbers",
+    return agg.select(F.lit(NOT_NULL_CHECK).alias("check_name"), "null_application_numbers",
                       "null_funding_years",
                       F.when(F.coalesce(ok, F.lit(False)), F.lit(PASS)).otherwise(F.lit(FAIL))
                       .alias("status"))
@@ -69,7 +74,7 @@ def version_distribution(raw_b: DataFrame) -> DataFrame:
     """Raw application rows per exact ``form_version`` (NULL its own row), with shares."""
     counts = raw_b.groupBy("form_version").agg(F.count(F.lit(1)).alias("count"))
     shared = with_share_of_total(counts, "count", "percentage")
-    return (shared.select(F.lit("form_version_distribution").alias("check_name"), "form_version",
+    return (shared.select(F.lit(DISTRIBUTION_CHECK).alias("check_name"), "form_version",
                           "count", "percentage")
                   .orderBy(F.col("count").desc(), F.col("form_version").asc_nulls_last()))
 

@@ -31,6 +31,9 @@ from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# Paging and retry settings of the API: records per page, seconds per request,
+# attempts per request, first wait in seconds (doubling), statuses worth a retry,
+# and the header carrying an application token.
 DEFAULT_PAGE_SIZE = 50_000
 DEFAULT_TIMEOUT = 60
 MAX_ATTEMPTS = 5
