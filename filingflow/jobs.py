@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from filingflow.plans import analyses, estimates, intake, layers, learned, loads, models, quality, reports
 from filingflow.plans import refresh as refresh_plan
-from filingflow.schemas import BASIC_LOAD_COLUMNS, BASIC_RESOURCE, SERVICE_COLUMNS, SERVICES_RESOURCE
+from filingflow.schemas import (
+    BASIC_COLUMNS, BASIC_LOAD_COLUMNS, BASIC_RESOURCE, SERVICE_COLUMNS, SERVICES_RESOURCE,
+)
 from filingflow.sources import pages as api
 from filingflow.sources.tables import (
     new_run_dir, read_api_pages, read_partitioned_text, read_raw_basic, read_raw_services,
@@ -21,10 +23,25 @@ from filingflow.sources.tables import (
 
 
 def _layers(spark: SparkSession, base_dir: str):
+    """Lazy staged layers, for jobs that read ``stg_basic`` once."""
     return (models.stg_basic(read_raw_basic(spark, base_dir)),
             models.stg_services(read_raw_services(spark, base_dir)))
 
 
+def _stored_layers(spark: SparkSession, base_dir: str):
+    """Staged layers with ``stg_basic`` written once to the shared folder and read back.
+
+    For jobs that read ``stg_basic`` in several branches (joins, subqueries):
+    the dedup shuffles every raw column, so running it once and letting each
+    branch read only its own columns from Parquet is cheaper than repeating
+    it. ``stg_services`` is a projection without a shuffle and stays lazy.
+    """
+    path = new_run_dir(spark, "stg_basic")
+    models.stg_basic(read_raw_basic(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return (spark.read.parquet(path).select(*BASIC_COLUMNS),
+            models.stg_services(read_raw_services(spark, base_dir)))
+
+
 # Staged layers and the mart -------------------------------------------------
 
 def stg_basic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,17 +56,17 @@ def stg_services(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line items attached to staged applications, childless applications kept."""
-    return models.mart(*_layers(spark, base_dir))
+    return models.mart(*_stored_layers(spark, base_dir))
 
 
 def mart_match_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mart with only lines of each application's own preferred version."""
-    return models.mart(*_layers(spark, base_dir), match_version=True)
+    return models.mart(*_stored_layers(spark, base_dir), match_version=True)
 
 
 def latest_year_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mart rows of the latest staged funding year."""
-    return models.latest_year_mart(*_layers(spark, base_dir))
+    return models.latest_year_mart(*_stored_layers(spark, base_dir))
 
 
 def lines_per_application(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +83,7 @@ def volume_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_service_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest year's ten most requested service types with their share."""
-    return reports.top_service_types(*_layers(spark, base_dir))
+    return reports.top_service_types(*_stored_layers(spark, base_dir))
 
 
 def category_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +108,7 @@ def amendment_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest year's ten billed entities with the most typed line items."""
-    return reports.top_entities(*_layers(spark, base_dir))
+    return reports.top_entities(*_stored_layers(spark, base_dir))
 
 
 # Checks ---------------------------------------------------------------------
@@ -118,7 +135,7 @@ def version_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three pass/fail checks together."""
-    return quality.quality_gate(*_layers(spark, base_dir))
+    return quality.quality_gate(*_stored_layers(spark, base_dir))
 
 
 # Landed API pages -----------------------------------------------------------
@@ -183,7 +200,8 @@ def retry_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, base_dir: str, landed: DataFrame | None = None):
-    landed = landed if landed is not None else api.chosen_data_pages(read_api_pages(spark, base_dir))
+    """Decoded records of both resources, from pages landed once (partitioned by resource)."""
+    landed = landed if landed is not None else _landed(spark, base_dir)
     return (api.decode_records(landed, BASIC_RESOURCE),
             api.decode_records(landed, SERVICES_RESOURCE))
 
@@ -361,7 +379,7 @@ def entity_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entity_year_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Applications and line items per entity and year, with the year before."""
-    return analyses.entity_year_activity(*_layers(spark, base_dir))
+    return analyses.entity_year_activity(*_stored_layers(spark, base_dir))
 
 
 def shared_rfp_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -376,12 +394,12 @@ def state_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def service_type_share_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest year: service-type shares within each state."""
-    return analyses.service_type_share_by_state(*_layers(spark, base_dir))
+    return analyses.service_type_share_by_state(*_stored_layers(spark, base_dir))
 
 
 def yoy_volume_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-over-year change in applications and line items."""
-    return analyses.yoy_volume_trend(*_layers(spark, base_dir))
+    return analyses.yoy_volume_trend(*_stored_layers(spark, base_dir))
 
 
 def category_mix_by_applicant_type(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -391,12 +409,12 @@ def category_mix_by_applicant_type(spark: SparkSession, base_dir: str) -> DataFr
 
 def manufacturer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line items per manufacturer (spellings merged) and year."""
-    return analyses.manufacturer_counts(*_layers(spark, base_dir))
+    return analyses.manufacturer_counts(*_stored_layers(spark, base_dir))
 
 
 def top_applications_by_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per year, the ten applications with the most line items."""
-    return analyses.top_applications_by_lines(*_layers(spark, base_dir))
+    return analyses.top_applications_by_lines(*_stored_layers(spark, base_dir))
 
 
 def monthly_filings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,7 +434,7 @@ def geo_grid_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_count_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Applications above their year's 99th percentile of line items."""
-    return analyses.line_count_outliers(*_layers(spark, base_dir))
+    return analyses.line_count_outliers(*_stored_layers(spark, base_dir))
 
 
 def raw_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -504,7 +522,7 @@ def approx_distinct_entities_by_year(spark: SparkSession, base_dir: str) -> Data
 
 def approx_line_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated quantiles of line items per application, per year."""
-    return estimates.approx_line_quantiles(*_layers(spark, base_dir))
+    return estimates.approx_line_quantiles(*_stored_layers(spark, base_dir))
 
 
 def approx_top_manufacturers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -536,10 +554,10 @@ def service_category_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def application_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next year's applications and line items per state from the yearly trend."""
-    return learned.application_volume_forecast(*_layers(spark, base_dir))
+    return learned.application_volume_forecast(*_stored_layers(spark, base_dir))
 
 
 def anomalous_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Applications with unusual line-item mixes, quantities or amendments."""
-    stg_b, stg_s = _layers(spark, base_dir)
+    stg_b, stg_s = _stored_layers(spark, base_dir)
     return learned.anomalous_applications(stg_b, stg_s, read_raw_basic(spark, base_dir))
