@@ -168,7 +168,7 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
                              ["page_offset"]).withColumnRenamed("next_page_offset", "next_offset")
     gap = (F.when(F.col("next_offset").isNotNull(),
                   (F.col("next_offset") - F.col("page_offset")) > F.col("page_limit"))
-            .otherwise(F.col("n") >= F.col("page_limit")))
+            .otherwise(F.col("n") == F.col("page_limit")))
     agg = marked.groupBy("fetch_id", "resource").agg(
         F.count(F.lit(1)).alias("pages"),
         F.max("page_offset").alias("max_offset"),

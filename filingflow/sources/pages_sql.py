@@ -68,7 +68,7 @@ p AS (SELECT fetch_id, resource, page_offset, page_limit, run_no,
 g AS (SELECT fetch_id, resource, COUNT(*)::BIGINT AS pages, max(page_offset) AS max_offset,
              min(page_offset) AS min_offset,
              min(CASE WHEN (nxt IS NOT NULL AND nxt - page_offset > page_limit)
-                        OR (nxt IS NULL AND n >= page_limit) THEN page_offset END) AS gap_after,
+                        OR (nxt IS NULL AND n = page_limit) THEN page_offset END) AS gap_after,
              COUNT(DISTINCT run_no)::INTEGER AS runs,
              arg_max(n < page_limit, page_offset) AS last_short
       FROM p GROUP BY 1, 2)
