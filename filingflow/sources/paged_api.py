@@ -29,7 +29,7 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 # Paging and retry settings of the API: records per page, seconds per request,
 # attempts per request, first wait in seconds (doubling), statuses worth a retry,
@@ -192,8 +192,93 @@ class PagedApiReader(DataSourceReader):
             page += partition.step
 
 
+@dataclass
+class IdRangePages(InputPartition):
+    """Pages ``first..last`` (``last`` None: until a short page) of the records with
+    ``after < :id <= upto``."""
+
+    after: str
+    upto: str
+    first: int
+    last: int | None
+
+
+def _quote(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+class PagedApiStreamReader(DataSourceStreamReader):
+    """New records as they are added, resuming after the greatest ``:id`` already read.
+
+    The offset is that greatest ``:id``. Each micro-batch reads the records
+    with ``previous < :id <= newest``: a range bounded on both sides, so its
+    page offsets do not move when further records arrive. The range is counted
+    and split into page ranges over ``partitions`` tasks. Progress lives in the
+    stream's checkpoint, so a restarted job continues after the last batch.
+    """
+
+    def __init__(self, options: dict):
+        self.batch = PagedApiReader(options)
+        self.start_after = options.get("start_after", "")
+
+    def initialOffset(self) -> dict:
+        return {"after_id": self.start_after}
+
+    def latestOffset(self) -> dict:
+        b = self.batch
+        transport, sleep, headers = b._client()
+        body = fetch_json(transport, sleep, b._url(), {"$order": ":id DESC", "$limit": 1},
+                          headers, b.timeout)
+        recs = page_records(body)
+        return {"after_id": recs[0][":id"] if recs else self.start_after}
+
+    def _where(self, after: str, upto: str) -> str:
+        cond = f":id <= {_quote(upto)}"
+        return f":id > {_quote(after)} AND {cond}" if after else cond
+
+    def partitions(self, start: dict, end: dict):
+        after, upto = start["after_id"], end["after_id"]
+        if not upto or after == upto:
+            return []
+        b = self.batch
+        transport, sleep, headers = b._client()
+        body = fetch_json(transport, sleep, b._url(),
+                          {"$select": "count(*)", "$where": self._where(after, upto)}, headers, b.timeout)
+        count = int(next(iter(page_records(body)[0].values())))
+        pages = max(1, -(-count // b.page_size))
+        n = min(b.partitions_wanted, pages)
+        per = -(-pages // n)
+        parts = [IdRangePages(after, upto, i * per, min(pages, (i + 1) * per) - 1)
+                 for i in range(n) if i * per < pages]
+        parts[-1] = IdRangePages(after, upto, parts[-1].first, None)
+        return parts
+
+    def read(self, partition: IdRangePages):
+        b = self.batch
+        transport, sleep, headers = b._client()
+        page = partition.first
+        while partition.last is None or page <= partition.last:
+            offset = page * b.page_size
+            params = {"$where": self._where(partition.after, partition.upto), "$order": ":id",
+                      "$limit": b.page_size, "$offset": offset}
+            recs = page_records(fetch_json(transport, sleep, b._url(), params, headers, b.timeout))
+            for rec in recs:
+                yield (b.resource, offset, json.dumps(rec, ensure_ascii=False))
+            if partition.last is None and len(recs) < b.page_size:
+                return
+            page += 1
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
 class PagedApiDataSource(DataSource):
-    """``format("paged_api")``: records of one API resource, one row per record."""
+    """``format("paged_api")``: records of one API resource, one row per record.
+
+    Read as a batch (``spark.read``) it returns the whole resource; read as a
+    stream (``spark.readStream``) it returns records added since the last
+    batch, in ``:id`` order.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -205,6 +290,9 @@ class PagedApiDataSource(DataSource):
     def reader(self, schema):
         return PagedApiReader(self.options)
 
+    def streamReader(self, schema):
+        return PagedApiStreamReader(self.options)
+
 
 def register(spark) -> None:
     """Make ``format("paged_api")`` available in this session."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 from filingflow.sources.paged_api import TransportError
 
@@ -25,6 +26,12 @@ def _serve(root, url, params, headers):
         log.write(json.dumps({"resource": resource, "params": params, "headers": headers}) + "\n")
     with open(os.path.join(root, f"{resource}.json")) as f:
         records = json.load(f)
+    records = sorted(records, key=lambda r: r[":id"])
+    where = params.get("$where")
+    if where:
+        records = [r for r in records if _matches(r[":id"], where)]
+    if params.get("$order") == ":id DESC":
+        return 200, json.dumps(records[::-1][: int(params["$limit"])])
     if params.get("$select") == "count(*)":
         return 200, json.dumps([{"count": str(len(records))}])
     offset = int(params["$offset"])
@@ -46,6 +53,16 @@ def _serve(root, url, params, headers):
     return 200, json.dumps(page)
 
 
+def _matches(row_id, where):
+    """Understands ``:id > 'a' AND :id <= 'b'`` and ``:id <= 'b'``."""
+    ok = True
+    for part in where.split(" AND "):
+        m = re.fullmatch(r":id (>|<=) '(.*)'", part.strip())
+        op, value = m.group(1), m.group(2).replace("''", "'")
+        ok = ok and (row_id > value if op == ">" else row_id <= value)
+    return ok
+
+
 def record_sleep(root):
     def sleep(seconds):
         with open(os.path.join(root, "sleeps.log"), "a") as f:

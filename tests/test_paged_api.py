@@ -96,3 +96,27 @@ def test_decoding_missing_extra_and_nested_keys(spark):
     assert got["a"]["funding_year"] is None and got["b"]["application_number"] is None
     assert json.loads(got["a"]["location"]) == {"type": "Point"}
     assert got["b"]["quantity"] is None
+
+
+def test_stream_reads_only_new_records_across_restarts(spark):
+    from filingflow.sources.tables import new_run_dir
+    root = _fake(_records(5))
+    out, ckpt = new_run_dir(spark, "api-stream"), new_run_dir(spark, "api-stream-ckpt")
+    paged_api.register(spark)
+
+    def run():
+        stream = (spark.readStream.format("paged_api").option("resource", "services_requested")
+                  .option("page_size", 2).option("partitions", 2)
+                  .option("transport", "tests.fake_api:transport").option("transport_config", root)
+                  .load())
+        q = (stream.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    # Made-up new records arrive after the first run.
+    with open(os.path.join(root, "services_requested.json"), "w") as f:
+        json.dump(_records(9), f)
+    run()
+    ids = sorted(json.loads(r["record_json"])[":id"] for r in spark.read.parquet(out).collect())
+    assert ids == [f"row-{i:04d}" for i in range(9)]
