@@ -1,9 +1,11 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the tables.
 
 The folder holds ``raw_basic.parquet``, ``raw_services.parquet`` and
-``api_pages.parquet``. Every job reads whole tables and returns a lazy
-DataFrame; nothing is collected unless a job must decide something (the
-quality gate) or write.
+``api_pages.parquet``. Every job reads whole tables and returns a DataFrame.
+Nothing is collected unless a job must decide something (the quality gate).
+Jobs that store results, or that read ``stg_basic`` in several branches, write
+under the session's shared folder (``spark.checkpoint.dir``), in a fresh
+folder per run.
 """
 
 from __future__ import annotations
