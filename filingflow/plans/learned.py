@@ -95,6 +95,7 @@ def amendment_features(raw_b: DataFrame, raw_s: DataFrame) -> DataFrame:
     lines = (raw_s.where(F.col("form_version") == ORIGINAL)
                   .groupBy(*KEY).agg(
                       F.count(F.lit(1)).alias("lines"),
+                      F.count_distinct("service_type").alias("service_types"),
                       F.count_if(F.col("service_category") == CATEGORY_ONE).alias("c1_lines"),
                       F.count_if(F.col("service_category") == CATEGORY_TWO).alias("c2_lines"),
                       F.sum(F.col("quantity").try_cast("double")).alias("quantity")))
@@ -103,29 +104,31 @@ def amendment_features(raw_b: DataFrame, raw_s: DataFrame) -> DataFrame:
         *KEY, F.col("funding_year").try_cast("int").alias("year"),
         F.coalesce("applicant_type", F.lit("?")).alias("applicant_type"),
         F.coalesce("organization_type", F.lit("?")).alias("organization_type"),
+        F.coalesce("form_status", F.lit("?")).alias("form_status"),
         F.coalesce(F.col("number_of_eligible_entities").try_cast("double"), F.lit(0.0)).alias("eligible"),
         F.col("rfp_identifier").isNotNull().cast("double").alias("has_rfp"),
         F.coalesce(F.month(created), F.lit(0)).cast("double").alias("created_month"),
         F.coalesce(F.length("category_one_description"), F.lit(0)).cast("double").alias("description_len"))
     j = feats.join(outcome, KEY).join(lines, KEY, "left")
-    return j.select(*KEY, "year", "applicant_type", "organization_type", "eligible", "has_rfp",
-                    "created_month", "description_len",
+    return j.select(*KEY, "year", "applicant_type", "organization_type", "form_status", "eligible",
+                    "has_rfp", "created_month", "description_len",
                     *[F.coalesce(c, F.lit(0)).cast("double").alias(c)
-                      for c in ("lines", "c1_lines", "c2_lines", "quantity")],
+                      for c in ("lines", "service_types", "c1_lines", "c2_lines", "quantity")],
                     F.col("amended").cast("double").alias("label"))
 
 
-NUMERIC_FEATURES = ["eligible", "has_rfp", "created_month", "description_len", "lines", "c1_lines",
-                    "c2_lines", "quantity"]
+NUMERIC_FEATURES = ["eligible", "has_rfp", "created_month", "description_len", "lines",
+                    "service_types", "c1_lines", "c2_lines", "quantity"]
 
 
 def train_amendment_model(train: DataFrame) -> PipelineModel:
-    """Logistic regression on the first filing's shape and its applicant's kind."""
+    """Logistic regression on the first filing's shape, status and applicant's kind."""
     stages = [
-        StringIndexer(inputCols=["applicant_type", "organization_type"],
-                      outputCols=["__at", "__ot"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["__at", "__ot"], outputCols=["__at_v", "__ot_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC_FEATURES + ["__at_v", "__ot_v"], outputCol="features"),
+        StringIndexer(inputCols=["applicant_type", "organization_type", "form_status"],
+                      outputCols=["__at", "__ot", "__fs"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["__at", "__ot", "__fs"], outputCols=["__at_v", "__ot_v", "__fs_v"],
+                      handleInvalid="keep"),
+        VectorAssembler(inputCols=NUMERIC_FEATURES + ["__at_v", "__ot_v", "__fs_v"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                            standardization=True),
     ]
