@@ -15,6 +15,8 @@ from filingflow.schemas import BASIC_LOAD_COLUMNS, SERVICE_COLUMNS
 from filingflow.sources.tables import list_partitions, new_run_dir, read_partitioned_text
 from tests.compare import assert_same_bag, duck_rows, spark_rows
 from tests.conftest import data_dir, duck
+from tests.rows import basic_rows as _basic
+from tests.rows import line_rows as _lines
 
 
 def test_materialize_layers_counts(spark):
@@ -137,3 +139,30 @@ def test_incremental_refresh_touches_only_affected_partitions(spark):
     full = models.mart(models.stg_basic(b_new), models.stg_services(s_new))
     stored = layers.read_layer(spark, paths, "mart")
     assert_same_bag(spark_rows(stored), spark_rows(full), "mart after incremental refresh")
+
+
+def test_incremental_refresh_when_a_year_empties(spark):
+    # Made-up rows: A moves from 2024 to a 2025 Current version, emptying 2024 in stg_basic.
+    root = new_run_dir(spark, "incr-empty")
+    b_path, s_path = root + "/raw_basic", root + "/raw_services"
+    b_old = loads.store_table(spark, _basic(spark, [("A", "2024", "Original", "Ash", "CA"),
+                                                    ("B", "2025", "Original", "Bay", "NV")]),
+                              b_path, BASIC_LOAD_COLUMNS)
+    s_old = loads.store_table(spark, _lines(spark, [("A", "2024", "Original", "Category 1", "T")]),
+                              s_path, SERVICE_COLUMNS)
+    paths = layers.LayerPaths(root + "/layers")
+    layers.materialize_layers(spark, b_old, s_old, paths)
+    b_old = b_old.checkpoint(eager=True)
+    batch = _basic(spark, [("A", "2025", "Current", "Ash", "CA"), ("B", "2025", "Original", "Bay", "NV")])
+    b_new = loads.replace_years(spark, b_path, batch, BASIC_LOAD_COLUMNS)
+    years = spark.createDataFrame([(2025,)], "__y int")
+    out = {r["layer"]: r for r in layers.incremental_refresh(
+        spark, paths, b_old, b_new, read_partitioned_text(spark, s_path, SERVICE_COLUMNS), years,
+        spark.createDataFrame([], "__y int")).collect()}
+    stored = sorted((r["application_number"], r["funding_year"])
+                    for r in layers.read_layer(spark, paths, "stg_basic").collect())
+    assert stored == [("A", 2025), ("B", 2025)]
+    assert out["stg_basic"]["rewritten_years"] == [2024, 2025]
+    mart = sorted((r["application_number"], r["funding_year"], r["service_category"])
+                  for r in layers.read_layer(spark, paths, "mart").collect())
+    assert mart == [("A", 2025, None), ("B", 2025, None)]
