@@ -36,10 +36,12 @@ def _stored_layers(spark: SparkSession, base_dir: str):
     For jobs that read ``stg_basic`` in several branches (joins, subqueries):
     the dedup shuffles every raw column, so running it once and letting each
     branch read only its own columns from Parquet is cheaper than repeating
-    it. ``stg_services`` is a projection without a shuffle and stays lazy.
+    it. It is partitioned by year, so the latest-year reports read one
+    partition. ``stg_services`` is a projection without a shuffle and stays lazy.
     """
     path = new_run_dir(spark, "stg_basic")
-    models.stg_basic(read_raw_basic(spark, base_dir)).write.mode("overwrite").parquet(path)
+    (models.stg_basic(read_raw_basic(spark, base_dir))
+     .write.mode("overwrite").partitionBy("funding_year").parquet(path))
     return (spark.read.parquet(path).select(*BASIC_COLUMNS),
             models.stg_services(read_raw_services(spark, base_dir)))
 
