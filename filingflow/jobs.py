@@ -20,7 +20,8 @@ from filingflow.schemas import (
 )
 from filingflow.sources import pages as api
 from filingflow.sources.tables import (
-    new_run_dir, read_api_pages, read_partitioned_text, read_raw_basic, read_raw_services,
+    append_history, new_run_dir, read_api_pages, read_partitioned_text, read_raw_basic,
+    read_raw_services,
 )
 
 
@@ -326,9 +327,7 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         {"raw_basic": b_after, "raw_services": s_after},
         {"raw_basic": intake.batch_years(basic), "raw_services": intake.batch_years(services)},
         spark)
-    path = new_run_dir(spark, "load_audit")
-    audit.withColumn("audited_at", F.current_timestamp()).write.mode("append").parquet(path)
-    return spark.read.parquet(path).drop("audited_at")
+    return append_history(spark, audit, "load_audit", "audited_at")
 
 
 # Analyses -------------------------------------------------------------------
@@ -449,9 +448,7 @@ def raw_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of every raw column; appended to a history table with the run time."""
     prof = analyses.column_profile(read_raw_basic(spark, base_dir), read_raw_services(spark, base_dir))
-    path = new_run_dir(spark, "column_profile_history")
-    prof.withColumn("profiled_at", F.current_timestamp()).write.mode("append").parquet(path)
-    return spark.read.parquet(path).drop("profiled_at")
+    return append_history(spark, prof, "column_profile", "profiled_at")
 
 
 def domain_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -72,6 +72,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def history_path(spark: SparkSession, name: str) -> str:
+    """A table kept across runs under the shared folder, for appended audit rows."""
+    return f"{shared_dir(spark)}/filingflow/history/{name}"
+
+
+def append_history(spark: SparkSession, df: DataFrame, name: str, time_col: str) -> DataFrame:
+    """Append ``df`` with a run id and the run time to history table ``name``; return this run's rows."""
+    from pyspark.sql import functions as F
+    run_id = uuid.uuid4().hex
+    path = history_path(spark, name)
+    (df.withColumn("run_id", F.lit(run_id)).withColumn(time_col, F.current_timestamp())
+       .write.mode("append").parquet(path))
+    return spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id", time_col)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "funding_year",
                       dynamic: bool = True) -> None:
     """Write ``df`` partitioned by ``partition_col``.

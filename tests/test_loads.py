@@ -102,3 +102,12 @@ def test_upsert_rewrites_only_receiving_years(spark):
     assert after["2024"] == before["2024"] and after["2025"] != before["2025"]
     again = loads.upsert_versions(spark, path, batch, cols, one_per_key=True)
     assert sorted(spark_rows(again), key=str) == sorted(got, key=str)
+
+
+def test_history_tables_accumulate_runs(spark):
+    from filingflow.sources.tables import append_history, history_path
+    df = spark.createDataFrame([("a", 1)], "k string, n int")
+    first = append_history(spark, df, "test_history", "at")
+    second = append_history(spark, df, "test_history", "at")
+    assert first.collect() == second.collect() == [("a", 1)]
+    assert spark.read.parquet(history_path(spark, "test_history")).count() >= 2
