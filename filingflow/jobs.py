@@ -20,8 +20,8 @@ from filingflow.schemas import (
 )
 from filingflow.sources import pages as api
 from filingflow.sources.tables import (
-    append_history, new_run_dir, read_api_pages, read_partitioned_text, read_raw_basic,
-    read_raw_services,
+    append_history, history_path, new_run_dir, read_api_pages, read_partitioned_text,
+    read_raw_basic, read_raw_services,
 )
 
 
@@ -237,11 +237,9 @@ def quarantine_bad_records(spark: SparkSession, base_dir: str,
 
 
 def high_water_marks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Greatest row id loaded per fetch and resource; stored for the next run."""
+    """Greatest row id loaded per fetch and resource; appended to the marks table for the next run."""
     marks = api.high_water_marks(api.chosen_data_pages(read_api_pages(spark, base_dir)))
-    path = new_run_dir(spark, "high_water_marks")
-    marks.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return append_history(spark, marks, "high_water_marks", "stored_at")
 
 
 def batch_years(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -368,9 +366,9 @@ def late_amendments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_directory(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest record per billed entity number; the directory table is overwritten."""
+    """Latest record per billed entity number; the directory table (kept across runs) is overwritten."""
     d = analyses.entity_directory(stg_basic(spark, base_dir))
-    path = new_run_dir(spark, "entity_directory")
+    path = history_path(spark, "entity_directory")
     d.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
