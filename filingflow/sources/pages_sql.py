@@ -17,7 +17,8 @@ occ AS (
   SELECT c.resource, c.fetch_id, c.page_id, c.requested_at, r.rec,
          json_extract_string(r.rec, '$.":id"') AS row_id
   FROM chosen c,
-       LATERAL (SELECT unnest(CASE WHEN ltrim(c.body) LIKE '[%'
+       LATERAL (SELECT unnest(CASE WHEN NOT json_valid(c.body) THEN []
+                                   WHEN ltrim(c.body) LIKE '[%'
                                    THEN json_transform(c.body, '["JSON"]')
                                    ELSE [c.body::JSON] END) AS rec) r),
 recs AS (
@@ -34,7 +35,8 @@ def _decode_sql(resource: str, columns: list[str]) -> str:
 
 PAGE_RESPONSES_SQL = f"""WITH {CHOSEN_CTE}
 SELECT fetch_id, resource, page_offset, run_no, attempt, page_id,
-       (CASE WHEN ltrim(body) LIKE '[%' THEN json_array_length(body) ELSE 1 END)::INTEGER AS record_count
+       (CASE WHEN NOT json_valid(body) THEN NULL WHEN ltrim(body) LIKE '[%' THEN json_array_length(body)
+             ELSE 1 END)::INTEGER AS record_count
 FROM chosen"""
 
 DECODE_BASIC_RECORDS_SQL = _decode_sql("basic_info", BASIC_COLUMNS + BASIC_EXTRA_COLUMNS)
@@ -62,7 +64,8 @@ FROM cnt c LEFT JOIN per p ON c.fetch_id = p.fetch_id AND c.resource = p.resourc
 
 FETCH_COMPLETENESS_SQL = f"""WITH {CHOSEN_CTE},
 p AS (SELECT fetch_id, resource, page_offset, page_limit, run_no,
-             CASE WHEN ltrim(body) LIKE '[%' THEN json_array_length(body) ELSE 1 END AS n,
+             CASE WHEN NOT json_valid(body) THEN NULL WHEN ltrim(body) LIKE '[%'
+                  THEN json_array_length(body) ELSE 1 END AS n,
              lead(page_offset) OVER (PARTITION BY fetch_id, resource ORDER BY page_offset) AS nxt
       FROM chosen),
 g AS (SELECT fetch_id, resource, COUNT(*)::BIGINT AS pages, max(page_offset) AS max_offset,

@@ -19,7 +19,7 @@ SELECT resource, funding_year, COUNT(*)::BIGINT AS records, COUNT(DISTINCT appli
 FROM d GROUP BY 1, 2"""
 
 _GOOD_DATA = "http_status = 200 AND json_valid(body) AND select_clause IS NULL"
-_N = "(CASE WHEN ltrim(body) LIKE '[%' THEN json_array_length(body) ELSE 1 END)"
+_N = "(CASE WHEN NOT json_valid(body) THEN NULL WHEN ltrim(body) LIKE '[%' THEN json_array_length(body) ELSE 1 END)"
 
 STREAM_FETCH_THROUGHPUT_SQL = f"""
 SELECT time_bucket(INTERVAL 10 MINUTE, requested_at) AS window_start, resource,
@@ -44,7 +44,8 @@ f AS (SELECT g2.fetch_id, json_extract_string(o2.rec, '$.":id"') AS row_id,
              min(o2.requested_at) AS first_seen,
              any_value(json_extract_string(o2.rec, '$.application_number')) AS application_number,
              any_value(json_extract_string(o2.rec, '$.funding_year')) AS funding_year
-      FROM g g2, LATERAL (SELECT g2.requested_at, unnest(CASE WHEN ltrim(g2.body) LIKE '[%'
+      FROM g g2, LATERAL (SELECT g2.requested_at, unnest(CASE WHEN NOT json_valid(g2.body) THEN []
+                                    WHEN ltrim(g2.body) LIKE '[%'
                                     THEN json_transform(g2.body, '["JSON"]') ELSE [g2.body::JSON] END) AS rec) o2
       WHERE json_extract_string(o2.rec, '$.form_version') = 'Current'
       GROUP BY 1, 2)
