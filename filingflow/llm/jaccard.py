@@ -14,14 +14,15 @@ is used twice.
 
 Texts with equal sets are joined first. Then each text is compared with a leader
 of the lists that it shares, so a group of any size is joined in as many
-comparisons as it has texts. Only texts still apart after that are compared in
-pairs.
+comparisons as it has texts. Only texts still apart after that are compared with
+all members of the groups that they may belong to.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from filingflow.sources.tables import new_run_dir, shared_dir
 
 #: Bytes of text whose shingles are counted in one task, about.
 BUCKET_BYTES = 16_000_000
+#: Texts of each side that are compared in one task.
+BLOCK = 1000
 
 _CHUNK = "chunk: bigint, at: int, tokens: binary, several: binary, keys: binary, sizes: binary, marks: binary, sets: binary"
 _MESSAGE = "bucket: int, " + _CHUNK
@@ -147,13 +150,18 @@ def _postings(group: pa.Table) -> pa.Table:
     shared = np.minimum(1 + (cost / np.maximum(n, 1)).astype(np.int64), n // 8 + 1)
     listed = (scale > 0) & (place < (n - _need(n) + shared)[text])
     at = text[listed]
-    return pa.table({"token": spread[listed].view(np.int64), "key": keys[at], "n": n[at], "shared": shared[at]})
+    central = np.bincount(text, scale, len(n)) / np.maximum(n, 1)
+    return pa.table({"token": spread[listed].view(np.int64), "key": keys[at], "n": n[at], "shared": shared[at], "central": central[at],
+                     "known": np.bincount(text, scale > 0, len(n)).astype(np.int64)[at]})
 
 
-def _sets(group: pa.Table) -> pa.Table:
-    keys, n, _, sets, _ = _open_chunk(group)
-    ends = np.cumsum(n) * 8
-    return pa.table({"key": keys, "shingles": pa.array([sets[e - 8 * c : e] for e, c in zip(ends.tolist(), n.tolist(), strict=True)], pa.binary())})
+def _sets(batches):
+    """The sets of a chunk's texts, from the row that holds them."""
+    for batch in batches:
+        for keys, sizes, sets in zip(*(batch[c].to_pylist() for c in ("keys", "sizes", "sets")), strict=True):
+            ends = np.cumsum(np.frombuffer(sizes, np.int32), dtype=np.int64) * 8
+            parts = [sets[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+            yield pa.RecordBatch.from_pydict({"key": np.frombuffer(keys, np.int64), "shingles": pa.array(parts, pa.binary())})
 
 
 def _linked(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -179,7 +187,75 @@ def _labels(edges: DataFrame) -> DataFrame:
 
 
 def _shares_enough() -> Column:
-    return F.expr("count(*) >= least(any_value(shared_a), any_value(shared_b)) and 4 * least(any_value(n_a), any_value(n_b)) >= 3 * greatest(any_value(n_a), any_value(n_b))")
+    return F.expr("count(*) >= least(any_value(shared_a), any_value(shared_b))")
+
+
+def _may_link() -> Column:
+    """Whether two sets could link if they shared all shingles that occur in other texts at all."""
+    return F.expr("7 * least(known_a, known_b) >= 3 * (n_a + n_b)")
+
+
+def _led(lists: DataFrame) -> DataFrame:
+    """For each text, the leader of another component that it shares most with, if enough.
+
+    A list is led by its most central text, whose shingles are the most frequent on average: the
+    original among its copies, to which all of them are nearest.
+    """
+    leader = F.min_by(F.struct("key", "n", "shared", "component", "known"), F.struct(-F.col("central"), "key"))
+    leaders = lists.groupBy("token").agg(leader.alias("l"), F.count("*").alias("c")).where("c > 1")
+    met = (lists.join(leaders, "token").where("component != l.component")
+           .select(F.col("key").alias("a"), F.col("l.key").alias("b"), F.col("n").alias("n_a"), F.col("l.n").alias("n_b"),
+                   F.col("shared").alias("shared_a"), F.col("l.shared").alias("shared_b"),
+                   F.col("known").alias("known_a"), F.col("l.known").alias("known_b")).where(_may_link()))
+    best = met.groupBy("a", "b").agg(F.count("*").alias("c"), _shares_enough().alias("enough")).where("enough")
+    return best.groupBy("a").agg(F.max_by("b", F.struct("c", "b")).alias("b"))
+
+
+def _compared(group: pa.Table) -> pa.Table:
+    """For each of our texts, the first of the others that it links with, from one index of all their shingles."""
+    left, right = group.filter(group["ours"]), group.filter(pc.invert(group["ours"]))
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in right["shingles"]]
+    n = np.array([len(x) for x in sets], np.int64)
+    found, of = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(n)), n)
+    order = np.argsort(found, kind="stable")
+    found, of, keys, out = found[order], of[order], right["key"].to_numpy(), []
+    for key, x in zip(left["key"].to_pylist(), left["shingles"], strict=True):
+        x = np.frombuffer(x.as_py(), np.uint64)
+        lo, hi = np.searchsorted(found, x), np.searchsorted(found, x, "right")
+        shared = np.bincount(of[_ranges(lo, hi - lo)], minlength=len(n))
+        links = np.flatnonzero(100 * shared >= 75 * (len(x) + n - shared))
+        if len(links):
+            out.append((key, int(keys[links].min())))
+    return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
+
+
+def _between(lists: DataFrame, sets: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Links between texts that are still in different components.
+
+    A text of the smaller component is held against the larger one as a whole: it must share enough listed
+    shingles with some of its texts. Then it is compared with all of them, in blocks of both sides.
+    """
+    members = sets.select("key", "shingles")
+    members = members.join(labels, "key", "left").withColumn("component", F.coalesce("joined", "key")) if labels else members.withColumn("component", F.col("key"))
+    sizes = members.groupBy("component").agg(F.count("*").alias("size")).checkpoint()
+    lists = lists.join(sizes, "component")
+    there = (lists.groupBy("token", F.col("component").alias("other"), F.col("size").alias("other_size"))
+             .agg(F.min("shared").alias("other_shared"), F.min("n").alias("least"), F.max(7 * F.col("known") - 3 * F.col("n")).alias("slack")))
+    smaller = "(size < other_size or size = other_size and component < other)"
+    near = (lists.join(there, "token").where(f"{smaller} and 7 * known >= 3 * (n + least) and slack >= 3 * n")
+            .groupBy("key", "other", "other_size").agg(F.expr("count(*) >= least(any_value(shared), min(other_shared))").alias("enough"))
+            .where("enough").checkpoint())
+    blocks = near.groupBy("other", "other_size").agg(F.ceil(F.count("*") / BLOCK).alias("lefts")).withColumn("rights", F.ceil(F.col("other_size") / BLOCK))
+    blocks = blocks.drop("other_size").checkpoint()
+
+    def dealt(rows: DataFrame, own: str, all_of: str) -> DataFrame:
+        rows = rows.join(blocks, "other").withColumn(own[:-1], F.pmod(F.xxhash64("key"), F.col(own)))
+        return rows.withColumn(all_of[:-1], F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(all_of) - 1))).select("other", "left", "right", "key", "shingles")
+
+    left = dealt(near.select("key", "other").join(sets, "key"), "lefts", "rights")
+    right = dealt(members.select("key", "shingles", F.col("component").alias("other")), "rights", "lefts")
+    both = left.withColumn("ours", F.lit(True)).unionByName(right.withColumn("ours", F.lit(False)))
+    return both.groupBy("other", "left", "right").applyInArrow(_compared, "a: bigint, b: bigint")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,25 +282,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     path = new_run_dir(spark, "near-duplicates")
     _count_shingles(left, buckets(size / 4), True).write.mode("overwrite").parquet(path)
     chunks = spark.read.parquet(path)
-    lists = chunks.groupBy("chunk").applyInArrow(_postings, "token: bigint, key: bigint, n: bigint, shared: bigint").checkpoint()
-    sets = chunks.where("at = -1").groupBy("chunk").applyInArrow(_sets, "key: bigint, shingles: binary")
-
-    leaders = lists.groupBy("token").agg(F.min_by(F.struct("key", "n", "shared"), F.struct(F.xxhash64("key"), "key")).alias("l"), F.count("*").alias("c"))
-    met = (lists.join(leaders.where("c > 1"), "token").where("key != l.key")
-           .select(F.col("key").alias("a"), F.col("l.key").alias("b"), F.col("n").alias("n_a"), F.col("l.n").alias("n_b"),
-                   F.col("shared").alias("shared_a"), F.col("l.shared").alias("shared_b")))
-    best = met.groupBy("a", "b").agg(F.count("*").alias("c"), _shares_enough().alias("enough")).where("enough")
-    best = best.groupBy("a").agg(F.max_by("b", F.struct("c", "b")).alias("b"))
-    edges = _verified(best, sets).checkpoint()
-
-    labels = _labels(edges).select(F.col("node").alias("key"), "component")
-    apart = lists.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key")).checkpoint()
-    mixed = apart.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("token")
-    apart = apart.join(mixed, "token", "left_semi")
-    one, two = (apart.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("key", "n", "shared", "component")]) for s in "ab")
-    pairs = (one.join(two, "token").where("component_a < component_b and 4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-             .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(_shares_enough().alias("enough")).where("enough"))
-    edges = edges.union(_verified(pairs, sets)).checkpoint()
+    lists = chunks.groupBy("chunk").applyInArrow(_postings, "token: bigint, key: bigint, n: bigint, shared: bigint, central: double, known: bigint")
+    lists = lists.withColumn("component", F.col("key")).checkpoint()
+    sets = chunks.where("at = -1").select("keys", "sizes", "sets").mapInArrow(_sets, "key: bigint, shingles: binary")
+    edges = labels = None
+    while True:
+        new = _verified(_led(lists), sets).checkpoint()
+        if new.isEmpty():
+            break
+        edges = new if edges is None else edges.union(new)
+        labels = _labels(edges).select(F.col("node").alias("key"), F.col("component").alias("joined"))
+        lists = (lists.join(labels, "key", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined"))
+        mixed = lists.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("token")
+        lists = lists.join(mixed, "token", "left_semi").checkpoint()
+    new = _between(lists, sets, labels)
+    edges = (new if edges is None else edges.union(new)).checkpoint()
     labels = _labels(edges).select(F.col("node").alias("first"), F.col("component").alias("joined"))
     classes = classes.join(labels, "first", "left").select("mark1", "mark2", F.coalesce("joined", "first").alias("component_id"))
     return (known.join(classes, ["mark1", "mark2"], "left")
