@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingflow.llm.ranking import ranked
+from filingflow.sources.tables import shared_dir
 
 #: Ranges per column: 2 to this power.
 BITS = 5
@@ -70,6 +71,8 @@ def curve_shards(rows: DataFrame, columns: list[str], key: str, shards: int) ->
     rows of a cell. Nulls are the lowest range of their column. Columns of the
     added names are replaced.
     """
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint()  # read three times below
     numbers = _numbers(rows, columns)
     cuts = [i / (1 << BITS) for i in range(1, 1 << BITS)]
     bounds = rows.agg(*[F.percentile_approx(v, cuts, 2000).alias(f"b{i}") for i, v in enumerate(numbers)]).first()

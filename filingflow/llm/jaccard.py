@@ -212,49 +212,52 @@ def _led(lists: DataFrame) -> DataFrame:
 
 
 def _compared(group: pa.Table) -> pa.Table:
-    """For each of our texts, the first of the others that it links with, from one index of all their shingles."""
+    """For each of our texts, a link with each other component that it reaches, from one index of all shingles."""
     left, right = group.filter(group["ours"]), group.filter(pc.invert(group["ours"]))
     sets = [np.frombuffer(x.as_py(), np.uint64) for x in right["shingles"]]
     n = np.array([len(x) for x in sets], np.int64)
     found, of = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(n)), n)
     order = np.argsort(found, kind="stable")
     found, of, keys, out = found[order], of[order], right["key"].to_numpy(), []
-    for key, x in zip(left["key"].to_pylist(), left["shingles"], strict=True):
+    groups = right["component"].to_numpy()
+    for key, group, x in zip(left["key"].to_pylist(), left["component"].to_pylist(), left["shingles"], strict=True):
         x = np.frombuffer(x.as_py(), np.uint64)
         lo, hi = np.searchsorted(found, x), np.searchsorted(found, x, "right")
         shared = np.bincount(of[_ranges(lo, hi - lo)], minlength=len(n))
-        links = np.flatnonzero(100 * shared >= 75 * (len(x) + n - shared))
-        if len(links):
-            out.append((key, int(keys[links].min())))
+        links = np.flatnonzero((100 * shared >= 75 * (len(x) + n - shared)) & (groups != group))
+        out += [(key, other) for other in keys[links[np.unique(groups[links], return_index=True)[1]]].tolist()]
     return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
 
-def _between(lists: DataFrame, sets: DataFrame, labels: DataFrame | None) -> DataFrame:
+def _between(lists: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between texts that are still in different components.
 
-    A text of the smaller component is held against the larger one as a whole: it must share enough listed
-    shingles with some of its texts. Then it is compared with all of them, in blocks of both sides.
+    Texts are put into families by the most frequent shingle that they are listed under. A text of a smaller
+    component is held against a family as a whole: it must share enough listed shingles with some of its texts.
+    Then it is compared with all of them, in blocks of both sides.
     """
-    members = sets.select("key", "shingles")
-    members = members.join(labels, "key", "left").withColumn("component", F.coalesce("joined", "key")) if labels else members.withColumn("component", F.col("key"))
-    sizes = members.groupBy("component").agg(F.count("*").alias("size")).checkpoint()
-    lists = lists.join(sizes, "component")
-    there = (lists.groupBy("token", F.col("component").alias("other"), F.col("size").alias("other_size"))
-             .agg(F.min("shared").alias("other_shared"), F.min("n").alias("least"), F.max(7 * F.col("known") - 3 * F.col("n")).alias("slack")))
-    smaller = "(size < other_size or size = other_size and component < other)"
-    near = (lists.join(there, "token").where(f"{smaller} and 7 * known >= 3 * (n + least) and slack >= 3 * n")
-            .groupBy("key", "other", "other_size").agg(F.expr("count(*) >= least(any_value(shared), min(other_shared))").alias("enough"))
-            .where("enough").checkpoint())
-    blocks = near.groupBy("other", "other_size").agg(F.ceil(F.count("*") / BLOCK).alias("lefts")).withColumn("rights", F.ceil(F.col("other_size") / BLOCK))
-    blocks = blocks.drop("other_size").checkpoint()
+    lengths = lists.groupBy("token").agg(F.count("*").alias("c"))
+    texts = (lists.join(lengths, "token").groupBy("key", "component")
+             .agg(F.max_by("token", F.struct("c", "token")).alias("family")).checkpoint())
+    sizes = texts.groupBy("component").agg(F.count("*").alias("size"))
+    placed = texts.join(sizes, "component").select("key", "family", F.struct("size", "component").alias("rank"))
+    lists = lists.join(placed, "key").checkpoint()
+    there = (lists.groupBy("token", F.col("family").alias("other"))
+             .agg(F.max("rank").alias("top"), F.min("shared").alias("other_shared"), F.min("n").alias("least"),
+                  F.max(7 * F.col("known") - 3 * F.col("n")).alias("slack")))
+    near = (lists.join(there, "token").where("rank < top and 7 * known >= 3 * (n + least) and slack >= 3 * n")
+            .groupBy("key", "rank.component", "other").agg(F.expr("count(*) >= least(any_value(shared), min(other_shared))").alias("enough"))
+            .where("enough").drop("enough").checkpoint())
+    members = texts.select("key", "component", F.col("family").alias("other"))
+    blocks = (near.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).alias("lefts"))
+              .join(members.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).alias("rights")), "other").checkpoint())
 
     def dealt(rows: DataFrame, own: str, all_of: str) -> DataFrame:
-        rows = rows.join(blocks, "other").withColumn(own[:-1], F.pmod(F.xxhash64("key"), F.col(own)))
-        return rows.withColumn(all_of[:-1], F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(all_of) - 1))).select("other", "left", "right", "key", "shingles")
+        rows = rows.join(blocks, "other").join(sets, "key").withColumn(own[:-1], F.pmod(F.xxhash64("key"), F.col(own)))
+        rows = rows.withColumn(all_of[:-1], F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(all_of) - 1)))
+        return rows.select("other", "left", "right", "key", "component", "shingles", F.lit(own == "lefts").alias("ours"))
 
-    left = dealt(near.select("key", "other").join(sets, "key"), "lefts", "rights")
-    right = dealt(members.select("key", "shingles", F.col("component").alias("other")), "rights", "lefts")
-    both = left.withColumn("ours", F.lit(True)).unionByName(right.withColumn("ours", F.lit(False)))
+    both = dealt(near, "lefts", "rights").unionByName(dealt(members, "rights", "lefts"))
     return both.groupBy("other", "left", "right").applyInArrow(_compared, "a: bigint, b: bigint")
 
 
@@ -285,7 +288,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     lists = chunks.groupBy("chunk").applyInArrow(_postings, "token: bigint, key: bigint, n: bigint, shared: bigint, central: double, known: bigint")
     lists = lists.withColumn("component", F.col("key")).checkpoint()
     sets = chunks.where("at = -1").select("keys", "sizes", "sets").mapInArrow(_sets, "key: bigint, shingles: binary")
-    edges = labels = None
+    edges = None
     while True:
         new = _verified(_led(lists), sets).checkpoint()
         if new.isEmpty():
@@ -295,7 +298,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         lists = (lists.join(labels, "key", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined"))
         mixed = lists.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("token")
         lists = lists.join(mixed, "token", "left_semi").checkpoint()
-    new = _between(lists, sets, labels)
+    new = _between(lists, sets)
     edges = (new if edges is None else edges.union(new)).checkpoint()
     labels = _labels(edges).select(F.col("node").alias("first"), F.col("component").alias("joined"))
     classes = classes.join(labels, "first", "left").select("mark1", "mark2", F.coalesce("joined", "first").alias("component_id"))
