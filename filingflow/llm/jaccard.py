@@ -32,6 +32,8 @@ from filingflow.sources.tables import new_run_dir, shared_dir
 
 #: Bytes of text whose shingles are counted in one task, about.
 BUCKET_BYTES = 16_000_000
+#: Texts whose shingles are sent together, at most.
+CHUNK = 4000
 #: Texts of each side that are compared in one task.
 BLOCK = 1000
 
@@ -66,7 +68,7 @@ def _count_shingles(texts: DataFrame, buckets: int, whole: bool) -> DataFrame:
     shift = 64 - (buckets.bit_length() - 1)
 
     def send(batches):
-        for batch in batches:
+        for batch in (b.slice(at, CHUNK) for b in batches for at in range(0, b.num_rows, CHUNK)):
             sets, sizes, marks = [], [], []
             for part in slices(batch.column(1)):
                 found, bounds = shingle_sets(part.lower())

@@ -31,7 +31,7 @@ from filingflow.sources.tables import new_run_dir
 #: Id after the last token of each document.
 END = 1
 #: Words whose ids a task remembers; then it starts anew.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 #: Pieces packed together in one task, about.
 BATCH = 50_000
 #: Sizes to which large pieces are rounded, and the share of a sequence from which a piece is large.
@@ -151,7 +151,7 @@ def pieces(text: Column, tokenizer: str, size: int = 4096, with_ids: bool = Fals
         encoder = _tokenizer(tokenizer)
         rows: list[tuple] = []
         bounds = [0]
-        for texts in slices(column, 4_000_000):
+        for texts in slices(column):
             ids, ends = encoder.encode(texts)
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                 for i, at in enumerate(range(a, b, size)):
