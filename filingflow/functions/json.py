@@ -7,6 +7,6 @@ from pyspark.sql import functions as F
 
 
 def is_valid_json(c) -> Column:
-    """True when the text parses as one JSON value; NULL text is not valid."""
+    """True when the text is a whole JSON array or object, of any size; NULL text is not valid."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.try_parse_json(col).isNotNull(), F.lit(False))
+    return F.json_array_length(col).isNotNull() | F.json_object_keys(col).isNotNull()

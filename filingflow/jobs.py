@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from filingflow.plans import analyses, estimates, intake, layers, learned, loads, models, quality, reports
 from filingflow.plans import refresh as refresh_plan
 from filingflow.schemas import (
-    BASIC_COLUMNS, BASIC_LOAD_COLUMNS, BASIC_RESOURCE, SERVICE_COLUMNS, SERVICES_RESOURCE,
+    BASIC_COLUMNS, BASIC_LOAD_COLUMNS, BASIC_RESOURCE, REPORT_COLUMNS,
+    SERVICE_COLUMNS, SERVICES_RESOURCE,
 )
 from filingflow.sources import pages as api
 from filingflow.sources.tables import (
@@ -27,24 +28,26 @@ from filingflow.sources.tables import (
 
 def _layers(spark: SparkSession, base_dir: str):
     """Lazy staged layers, for jobs that read ``stg_basic`` once."""
-    return (models.stg_basic(read_raw_basic(spark, base_dir)),
-            models.stg_services(read_raw_services(spark, base_dir)))
+    return _applications(spark, base_dir), models.stg_services(read_raw_services(spark, base_dir))
+
+
+def _applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged applications with the columns that reports read."""
+    return models.stg_basic(read_raw_basic(spark, base_dir), REPORT_COLUMNS)
 
 
 def _stored_layers(spark: SparkSession, base_dir: str):
     """Staged layers with ``stg_basic`` written once to the shared folder and read back.
 
-    For jobs that read ``stg_basic`` in several branches (joins, subqueries):
-    the dedup shuffles every raw column, so running it once and letting each
-    branch read only its own columns from Parquet is cheaper than repeating
-    it. It is partitioned by year, so the latest-year reports read one
-    partition. ``stg_services`` is a projection without a shuffle and stays lazy.
+    For jobs that read ``stg_basic`` in several branches (joins, subqueries), so
+    that the dedup runs once. It is partitioned by year, so the latest-year
+    reports read one partition. ``stg_services`` is a projection without a
+    shuffle and stays lazy.
     """
     path = new_run_dir(spark, "stg_basic")
-    (models.stg_basic(read_raw_basic(spark, base_dir))
-     .write.mode("overwrite").partitionBy("funding_year").parquet(path))
-    return (spark.read.parquet(path).select(*BASIC_COLUMNS),
-            models.stg_services(read_raw_services(spark, base_dir)))
+    stg_b, stg_s = _layers(spark, base_dir)
+    stg_b.write.mode("overwrite").partitionBy("funding_year").parquet(path)
+    return spark.read.schema(stg_b.schema).parquet(path).select(*stg_b.columns), stg_s
 
 
 # Staged layers and the mart -------------------------------------------------
@@ -98,12 +101,12 @@ def category_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten states with the most staged applications over all years."""
-    return reports.top_states(stg_basic(spark, base_dir))
+    return reports.top_states(_applications(spark, base_dir))
 
 
 def null_state_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged applications without a billed-entity state."""
-    return reports.null_state_audit(stg_basic(spark, base_dir))
+    return reports.null_state_audit(_applications(spark, base_dir))
 
 
 def amendment_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,7 +123,7 @@ def top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_unique_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeated application numbers among staged applications."""
-    return quality.check_unique_key(stg_basic(spark, base_dir))
+    return quality.check_unique_key(_applications(spark, base_dir))
 
 
 def check_references(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,7 +133,7 @@ def check_references(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged applications without a number or a year."""
-    return quality.check_not_null(stg_basic(spark, base_dir))
+    return quality.check_not_null(_applications(spark, base_dir))
 
 
 def version_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -385,7 +388,7 @@ def entity_year_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shared_rfp_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """RFP identifiers cited by several applications in a year."""
-    return analyses.shared_rfp_identifiers(stg_basic(spark, base_dir))
+    return analyses.shared_rfp_identifiers(_applications(spark, base_dir))
 
 
 def state_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -420,17 +423,17 @@ def top_applications_by_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_filings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Applications per creation month and year."""
-    return analyses.monthly_filings(stg_basic(spark, base_dir))
+    return analyses.monthly_filings(_applications(spark, base_dir))
 
 
 def certification_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days from creation to certification per year."""
-    return analyses.certification_lag(stg_basic(spark, base_dir))
+    return analyses.certification_lag(_applications(spark, base_dir))
 
 
 def geo_grid_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Applications per one-degree grid cell and year."""
-    return analyses.geo_grid_counts(stg_basic(spark, base_dir))
+    return analyses.geo_grid_counts(_applications(spark, base_dir))
 
 
 def line_count_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -516,7 +519,7 @@ def incremental_mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_entities_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct entities and applications per year."""
-    return estimates.approx_distinct_entities_by_year(stg_basic(spark, base_dir))
+    return estimates.approx_distinct_entities_by_year(_applications(spark, base_dir))
 
 
 def approx_line_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -531,7 +534,7 @@ def approx_top_manufacturers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated top ten states by applications."""
-    return estimates.approx_top_states(stg_basic(spark, base_dir))
+    return estimates.approx_top_states(_applications(spark, base_dir))
 
 
 def shared_contact_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from filingflow.sources.tables import shared_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the least node id of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``node`` and ``key`` (a node
@@ -27,7 +27,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     shared_dir(nodes.sparkSession)
     edges = edges.select("node", "key").distinct().checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:  # labels only ever decrease
         key_label = (edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl")))
         node_label = (edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("nl")))
         stepped = (labels.join(node_label, "node", "left")
@@ -41,4 +41,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

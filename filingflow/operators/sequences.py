@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingflow.sources.tables import shared_dir
+
 PID = "__pid"
 
 
@@ -39,7 +41,9 @@ def with_neighbours(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    ranged = df.repartitionByRange(n, *keys).withColumn(PID, F.spark_partition_id())
+    # Stored once: the boundaries come from a sample, so rows and seams must share one partitioning.
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *keys).withColumn(PID, F.spark_partition_id()).checkpoint()
     w = Window.partitionBy(PID).orderBy(*keys)
     fields = list(dict.fromkeys(group + carry))
     local = ranged.select(

@@ -35,7 +35,8 @@ def read_layer(spark: SparkSession, paths: LayerPaths, layer: str) -> DataFrame:
     """A stored layer with its columns in model order (the partition column moves last on disk)."""
     from filingflow.schemas import BASIC_COLUMNS, MART_COLUMNS, SERVICE_COLUMNS
     cols = {"stg_basic": BASIC_COLUMNS, "stg_services": SERVICE_COLUMNS, "mart": MART_COLUMNS}[layer]
-    return spark.read.parquet(paths[layer]).select(*cols)
+    schema = T.StructType([T.StructField(c, T.IntegerType() if c == "funding_year" else T.StringType()) for c in cols])
+    return spark.read.schema(schema).parquet(paths[layer]).select(*cols)
 
 
 def _write_full(df: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ from filingflow.operators.dedup import keep_first_per_key
 from filingflow.operators.joins import attach_children, count_children
 from filingflow.schemas import (
     APPLICATION_YEAR_KEY, BASIC_COLUMNS, MART_APPLICATION_COLUMNS, MART_LINE_COLUMNS,
-    SERVICE_COLUMNS,
+    REPORT_COLUMNS, SERVICE_COLUMNS,
 )
 
 # Preference order of form versions: exact, case-sensitive text.
@@ -31,27 +31,27 @@ def version_rank(c: str = "form_version") -> Column:
              .otherwise(3))
 
 
-def stg_basic(raw_basic: DataFrame) -> DataFrame:
-    """One row per application number (NULL one value): its preferred version.
+def stg_basic(raw_basic: DataFrame, columns: list[str] = BASIC_COLUMNS) -> DataFrame:
+    """One row per application number (NULL one value): ``columns`` of its preferred version.
 
     Preference: the lowest version rank, then the latest
     ``last_modified_datetime`` (NULL last), then the latest funding year (NULL
-    last). The remaining columns break any further tie. Only the whole row gives
-    a total order, and a total order is what makes the result independent of
-    partitioning and of the order rows arrive in: if an executor is lost and a
-    shuffle partition is recomputed, it picks the same winners. The price is
-    that the dedup reads every raw column; reports over the stored layer read
-    only their own. Years are *not* filtered first: a number filed in two years
+    last). Any further tie is broken by the report columns and then by all others,
+    so the result does not depend on partitioning or on the order rows arrive in,
+    and every job sees the same version. Unless other columns are asked for,
+    only the report columns are read, sorted and shuffled. Years are *not* filtered first: a number filed in two years
     survives once. Every row's year is cast strictly, so malformed text fails
     the job even on a row that loses.
     """
-    rest = [c for c in BASIC_COLUMNS if c not in ("application_number",)]
-    ranked = raw_basic.select(*BASIC_COLUMNS).withColumn("__year", year_int("funding_year"))
+    others = [] if set(columns) <= set(REPORT_COLUMNS) else [c for c in BASIC_COLUMNS if c not in REPORT_COLUMNS]
+    rest = [c for c in REPORT_COLUMNS if c != "application_number"] + others
+    read = dict.fromkeys(["application_number", *rest, "last_modified_datetime"])
+    ranked = raw_basic.select(*read).withColumn("__year", year_int("funding_year"))
     order = [version_rank().asc(), F.col("last_modified_datetime").desc_nulls_last(),
              F.col("__year").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
     best = keep_first_per_key(ranked, ["application_number"], order)
     return best.select(*[F.col("__year").alias(c) if c == "funding_year" else F.col(c)
-                         for c in BASIC_COLUMNS])
+                         for c in columns])
 
 
 def stg_services(raw_services: DataFrame) -> DataFrame:

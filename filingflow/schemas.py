@@ -49,6 +49,9 @@ MART_LINE_COLUMNS = [
 ]
 MART_COLUMNS = MART_APPLICATION_COLUMNS + MART_LINE_COLUMNS
 
+# What reports and analyses read of an application; these columns decide between equally preferred versions first.
+REPORT_COLUMNS = MART_APPLICATION_COLUMNS + ["ben", "created_datetime", "certified_datetime", "rfp_identifier"]
+
 # The join key between applications and line items.
 APPLICATION_YEAR_KEY = ["application_number", "funding_year"]
 

@@ -139,6 +139,10 @@ class PagedApiReader(DataSourceReader):
             headers[TOKEN_HEADER] = os.environ[token_env]
         return transport, sleep, headers
 
+    def _aggregates(self) -> bool:
+        """Whether the selection computes one row, such as ``count(*)``, rather than naming fields."""
+        return "(" in (self.select or "")
+
     def _url(self) -> str:
         return f"{self.base_url}/{self.resource}.json"
 
@@ -153,7 +157,7 @@ class PagedApiReader(DataSourceReader):
         return int(next(iter(rec.values())))
 
     def partitions(self):
-        if self.select:
+        if self._aggregates():
             return [PageRange(0, 1, 0)]
         n = self.partitions_wanted
         count = self._record_count()
@@ -173,7 +177,7 @@ class PagedApiReader(DataSourceReader):
 
     def read(self, partition: PageRange):
         transport, sleep, headers = self._client()
-        if self.select:
+        if self._aggregates():
             body = fetch_json(transport, sleep, self._url(), {"$select": self.select}, headers,
                               self.timeout)
             for rec in page_records(body):
@@ -183,6 +187,8 @@ class PagedApiReader(DataSourceReader):
         while partition.last is None or page <= partition.last:
             offset = page * self.page_size
             params = {"$limit": self.page_size, "$offset": offset, "$order": ":id"}
+            if self.select:
+                params["$select"] = self.select
             recs = page_records(fetch_json(transport, sleep, self._url(), params, headers,
                                            self.timeout))
             for rec in recs:

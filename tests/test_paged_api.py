@@ -86,6 +86,15 @@ def test_select_forwards_projection(spark):
     assert [json.loads(r["record_json"]) for r in rows] == [{"count": "5"}]
 
 
+def test_a_selection_of_fields_is_read_page_by_page(spark):
+    root = _fake(_records(25))
+    rows = _read(spark, root, select="application_number", page_size=10).collect()
+    assert len(rows) == 25
+    with open(os.path.join(root, "calls.log")) as log:
+        params = [json.loads(line)["params"] for line in log]
+    assert {p["$offset"] for p in params if p.get("$select") == "application_number"} == {0, 10, 20}
+
+
 def test_decoding_missing_extra_and_nested_keys(spark):
     # Made-up records: a missing key, an extra key, a nested value.
     recs = [{":id": "a", "application_number": "1", "location": {"type": "Point"}},

@@ -38,3 +38,10 @@ def test_groups_spanning_many_partitions(spark, partitions):
     assert len(res) == len(rows)
     for r in res:
         assert (r["prev_v"], r["next_v"], r["position"], r["group_rows"]) == want[(r["g"], r["t"])]
+
+
+def test_neighbours_across_partition_seams_of_a_large_table(spark):
+    rows = spark.range(200_000).select(F.lit(1).alias("g"), F.col("id").alias("t"), F.repeat(F.lit("x"), 20).alias("extra"))
+    found = with_neighbours(rows, ["g"], [F.col("t")], ["t"], partitions=8)
+    wrong = found.where("not (prev_t <=> if(t = 0, null, t - 1)) or not (next_t <=> if(t = 199999, null, t + 1))")
+    assert wrong.count() == 0
