@@ -289,7 +289,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     chunks = spark.read.parquet(path)
     lists = chunks.groupBy("chunk").applyInArrow(_postings, "token: bigint, key: bigint, n: bigint, shared: bigint, central: double, known: bigint")
     lists = lists.withColumn("component", F.col("key")).checkpoint()
-    sets = chunks.where("at = -1").select("keys", "sizes", "sets").mapInArrow(_sets, "key: bigint, shingles: binary")
+    stored = new_run_dir(spark, "shingle-sets")
+    chunks.where("at = -1").select("keys", "sizes", "sets").mapInArrow(_sets, "key: bigint, shingles: binary").write.mode("overwrite").parquet(stored)
+    sets = spark.read.parquet(stored)
     edges = None
     while True:
         new = _verified(_led(lists), sets).checkpoint()
