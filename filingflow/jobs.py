@@ -21,8 +21,7 @@ from filingflow.schemas import (
 )
 from filingflow.sources import pages as api
 from filingflow.sources.tables import (
-    append_history, history_path, new_run_dir, read_api_pages, read_partitioned_text,
-    read_raw_basic, read_raw_services,
+    append_history, history_path, new_run_dir, read_api_pages, read_raw_basic, read_raw_services,
 )
 
 
@@ -227,21 +226,25 @@ def apply_year_floor(spark: SparkSession, base_dir: str, floor: int | None = int
 
 def quarantine_bad_records(spark: SparkSession, base_dir: str,
                            floor: int | None = intake.DEFAULT_FLOOR) -> DataFrame:
-    """Records that cannot be loaded, with the first rule they fail; written aside."""
+    """Load the landed records that can be loaded; write the others aside with the first rule they fail."""
     basic, services = _decoded(spark, base_dir)
+    root = new_run_dir(spark, "quarantine")
     rejected = None
-    for resource, recs in ((BASIC_RESOURCE, basic), (SERVICES_RESOURCE, services)):
-        _, bad = intake.split_quarantine(recs, floor)
+    for resource, recs, table, columns in ((BASIC_RESOURCE, basic, "raw_basic", BASIC_LOAD_COLUMNS),
+                                           (SERVICES_RESOURCE, services, "raw_services", SERVICE_COLUMNS)):
+        bad = loads.load_accepted(spark, recs, f"{root}/{table}", columns, floor)
         bad = bad.select(F.lit(resource).alias("resource"), "fetch_id", "row_id", "reason")
         rejected = bad if rejected is None else rejected.unionByName(bad)
-    path = new_run_dir(spark, "quarantine")
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    rejected.write.mode("overwrite").parquet(f"{root}/rejected")
+    return spark.read.parquet(f"{root}/rejected")
 
 
 def high_water_marks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Greatest row id loaded per fetch and resource; appended to the marks table for the next run."""
-    marks = api.high_water_marks(api.chosen_data_pages(read_api_pages(spark, base_dir)))
+    """Greatest row id loaded per fetch and resource; appended to the marks table for the next run.
+
+    Fails when a page is missing: a mark past its records would keep every later fetch from them.
+    """
+    marks = api.high_water_marks(_landed(spark, base_dir))
     return append_history(spark, marks, "high_water_marks", "stored_at")
 
 
@@ -271,63 +274,59 @@ def load_initial_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.store_table(spark, basic, new_run_dir(spark, "raw_basic"), BASIC_LOAD_COLUMNS)
 
 
-def _stored_raw(spark: SparkSession, base_dir: str):
-    """The given raw tables stored as year-partitioned tables in a fresh folder."""
-    b_path, s_path = new_run_dir(spark, "raw_basic"), new_run_dir(spark, "raw_services")
-    b = loads.store_table(spark, read_raw_basic(spark, base_dir), b_path, BASIC_LOAD_COLUMNS)
-    s = loads.store_table(spark, read_raw_services(spark, base_dir), s_path, SERVICE_COLUMNS)
-    return (b_path, b), (s_path, s)
+def _stored_basic(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
+    """The given raw applications as a year-partitioned table in a fresh folder."""
+    path = new_run_dir(spark, "raw_basic")
+    return path, loads.store_table(spark, read_raw_basic(spark, base_dir), path, BASIC_LOAD_COLUMNS)
+
+
+def _stored_services(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
+    """The given raw line items as a year-partitioned table in a fresh folder."""
+    path = new_run_dir(spark, "raw_services")
+    return path, loads.store_table(spark, read_raw_services(spark, base_dir), path, SERVICE_COLUMNS)
 
 
 def load_basic_replace_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload raw applications, replacing exactly the batch's funding years."""
-    (b_path, _), _ = _stored_raw(spark, base_dir)
+    b_path, _ = _stored_basic(spark, base_dir)
     basic, _ = _floored_batches(spark, base_dir)
     return loads.replace_years(spark, b_path, basic, BASIC_LOAD_COLUMNS)
 
 
 def load_services_replace_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload raw line items, replacing exactly the batch's funding years."""
-    _, (s_path, _) = _stored_raw(spark, base_dir)
+    s_path, _ = _stored_services(spark, base_dir)
     _, services = _floored_batches(spark, base_dir)
     return loads.replace_years(spark, s_path, services, SERVICE_COLUMNS)
 
 
-def _upsert_batch(recs: DataFrame) -> DataFrame:
-    ok = ~(F.col("application_number").isNull() | (F.trim("application_number") == "")
-           | F.col("funding_year").isNull() | (F.trim("funding_year") == ""))
-    return recs.where(ok)
-
-
 def upsert_basic_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge landed application versions into the raw table by version key."""
-    (b_path, _), _ = _stored_raw(spark, base_dir)
-    basic, _ = _decoded(spark, base_dir, _landed(spark, base_dir))
-    return loads.upsert_versions(spark, b_path, _upsert_batch(basic), BASIC_LOAD_COLUMNS,
+    b_path, _ = _stored_basic(spark, base_dir)
+    basic, _ = _decoded(spark, base_dir)
+    return loads.upsert_versions(spark, b_path, loads.with_version_key(basic), BASIC_LOAD_COLUMNS,
                                  one_per_key=True)
 
 
 def upsert_service_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the stored line items of every application version the fetch delivered."""
-    _, (s_path, _) = _stored_raw(spark, base_dir)
-    _, services = _decoded(spark, base_dir, _landed(spark, base_dir))
-    return loads.upsert_versions(spark, s_path, _upsert_batch(services), SERVICE_COLUMNS,
+    s_path, _ = _stored_services(spark, base_dir)
+    _, services = _decoded(spark, base_dir)
+    return loads.upsert_versions(spark, s_path, loads.with_version_key(services), SERVICE_COLUMNS,
                                  one_per_key=False)
 
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per table and year before and after the year-replacing reload; appended to an audit table."""
-    (b_path, b_before), (s_path, s_before) = _stored_raw(spark, base_dir)
-    b_before = b_before.checkpoint(eager=True)
-    s_before = s_before.checkpoint(eager=True)
-    basic, services = _floored_batches(spark, base_dir)
+    (b_path, b_before), (s_path, s_before) = _stored_basic(spark, base_dir), _stored_services(spark, base_dir)
+    before = {"raw_basic": loads.rows_per_year(b_before).checkpoint(),
+              "raw_services": loads.rows_per_year(s_before).checkpoint()}
+    basic, services = (batch.checkpoint() for batch in _floored_batches(spark, base_dir))
     b_after = loads.replace_years(spark, b_path, basic, BASIC_LOAD_COLUMNS)
     s_after = loads.replace_years(spark, s_path, services, SERVICE_COLUMNS)
     audit = loads.load_audit(
-        {"raw_basic": b_before, "raw_services": s_before},
-        {"raw_basic": b_after, "raw_services": s_after},
-        {"raw_basic": intake.batch_years(basic), "raw_services": intake.batch_years(services)},
-        spark)
+        before, {"raw_basic": loads.rows_per_year(b_after), "raw_services": loads.rows_per_year(s_after)},
+        {"raw_basic": intake.batch_years(basic), "raw_services": intake.batch_years(services)})
     return append_history(spark, audit, "load_audit", "audited_at")
 
 
@@ -488,7 +487,7 @@ def refresh_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     case, and this job returns the verdict it carries.
     """
     root = new_run_dir(spark, "refresh")
-    (b_path, _), (s_path, _) = _stored_raw(spark, base_dir)
+    (b_path, _), (s_path, _) = _stored_basic(spark, base_dir), _stored_services(spark, base_dir)
     landed = land_pages(spark, read_api_pages(spark, base_dir), root + "/landed_pages")
     try:
         outcome = refresh_plan.refresh(spark, landed, b_path, s_path, root + "/layers",
@@ -501,10 +500,10 @@ def refresh_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-replacing load followed by an incremental rebuild of the stored layers."""
     root = new_run_dir(spark, "incremental")
-    (b_path, b_old), (s_path, _) = _stored_raw(spark, base_dir)
+    (b_path, b_old), (s_path, s_old) = _stored_basic(spark, base_dir), _stored_services(spark, base_dir)
     paths = layers.LayerPaths(root + "/layers")
-    layers.materialize_layers(spark, b_old, read_partitioned_text(spark, s_path, SERVICE_COLUMNS), paths)
-    b_old = b_old.checkpoint(eager=True)
+    layers.materialize_layers(spark, b_old, s_old, paths)
+    b_old = b_old.select("application_number", "funding_year").checkpoint()
     basic, services = _floored_batches(spark, base_dir)
     basic = basic.checkpoint(eager=True)
     services = services.checkpoint(eager=True)

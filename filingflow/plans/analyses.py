@@ -90,7 +90,7 @@ AMENDMENT_FIELDS = ["ben", "billed_entity_name", "billed_entity_state", "contact
 
 
 def amendment_field_changes(raw_b: DataFrame) -> DataFrame:
-    """How often an amendment changes each key field between Original and Current."""
+    """How often an amendment changes each key field between Original and Current; 0 of 0 without pairs."""
     rows = raw_b.where(F.col("application_number").isNotNull() & F.col("funding_year").isNotNull()
                        & F.col("form_version").isin(ORIGINAL, CURRENT))
     order = [F.col("last_modified_datetime").desc_nulls_last()] + [
@@ -102,12 +102,11 @@ def amendment_field_changes(raw_b: DataFrame) -> DataFrame:
     c = latest.where(F.col("form_version") == CURRENT).select(
         *KEY, *[F.col(c).alias(f"c_{c}") for c in AMENDMENT_FIELDS])
     pairs = o.join(c, KEY, "inner")
-    stacked = pairs.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field_name"),
-                 (~F.col(f"o_{f}").eqNullSafe(F.col(f"c_{f}"))).alias("changed"))
-        for f in AMENDMENT_FIELDS])).alias("x")).select("x.*")
-    return stacked.groupBy("field_name").agg(F.count(F.lit(1)).alias("pairs"),
-                                             F.count_if("changed").alias("changed"))
+    counts = pairs.agg(F.count(F.lit(1)).alias("pairs"), *[
+        F.count_if(~F.col(f"o_{f}").eqNullSafe(F.col(f"c_{f}"))).alias(f) for f in AMENDMENT_FIELDS])
+    per_field = F.array(*[F.struct(F.lit(f).alias("field_name"), F.col(f).alias("changed"))
+                          for f in AMENDMENT_FIELDS])
+    return counts.select("pairs", F.explode(per_field).alias("x")).select("x.field_name", "pairs", "x.changed")
 
 
 def version_pattern_counts(raw_b: DataFrame) -> DataFrame:
@@ -142,9 +141,13 @@ def line_changes_on_amendment(raw_s: DataFrame) -> DataFrame:
     return per_pair.where((F.col("original_lines") > 0) & (F.col("current_lines") > 0))
 
 
+#: An ISO-8601 date, with or without a time of day, and no zone.
+LOCAL_TIMESTAMP = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?)?\s*$"
+
+
 def _local_ts(c: str) -> Column:
-    """ISO-8601 local timestamp text as TIMESTAMP_NTZ, NULL when it does not parse."""
-    return F.col(c).try_cast("timestamp_ntz")
+    """ISO-8601 local timestamp text as TIMESTAMP_NTZ, NULL when it does not parse or names a zone."""
+    return F.when(F.col(c).rlike(LOCAL_TIMESTAMP), F.col(c).try_cast("timestamp_ntz"))
 
 
 def late_amendments(raw_b: DataFrame) -> DataFrame:

@@ -145,8 +145,7 @@ def incremental_refresh(spark: SparkSession, paths: LayerPaths, raw_b_old: DataF
     batch years in column ``__y``. Since an application number resolves over
     all its years, the numbers with a row in a replaced year are re-resolved
     over all their years, and every year where such a number's staged row was
-    or now is gets rewritten. A year partition that would become empty cannot
-    be emptied by a partition overwrite, so that layer is rebuilt in full.
+    or now is gets rewritten.
     Returns (layer, rows, rewritten_years).
     """
     old_b = read_layer(spark, paths, "stg_basic")
@@ -161,14 +160,13 @@ def incremental_refresh(spark: SparkSession, paths: LayerPaths, raw_b_old: DataF
     content_b = (_null_safe_in(kept_b, "funding_year", years_b, "y", True)
                  .unionByName(new_winners)).checkpoint(eager=True)
     rewritten_b = sorted_years(years_b)
-    _rewrite(spark, paths, "stg_basic", content_b, rewritten_b,
-             full=lambda: models.stg_basic(raw_b_new))
+    _rewrite(spark, paths, "stg_basic", content_b, rewritten_b)
 
     ys = service_years.select(F.col("__y").alias("y")).distinct()
     new_s = models.stg_services(raw_s_new)
     content_s = _null_safe_in(new_s, "funding_year", ys, "y", True).checkpoint(eager=True)
     rewritten_s = sorted_years(ys)
-    _rewrite(spark, paths, "stg_services", content_s, rewritten_s, full=lambda: new_s)
+    _rewrite(spark, paths, "stg_services", content_s, rewritten_s)
 
     years_m = spark.createDataFrame([(y,) for y in sorted(set(rewritten_b) | set(rewritten_s),
                                                          key=lambda v: (v is None, v))], "y int")
@@ -176,9 +174,7 @@ def incremental_refresh(spark: SparkSession, paths: LayerPaths, raw_b_old: DataF
     stg_s = _null_safe_in(read_layer(spark, paths, "stg_services"), "funding_year", years_m, "y", True)
     content_m = models.mart(stg_b, stg_s).checkpoint(eager=True)
     rewritten_m = sorted(set(rewritten_b) | set(rewritten_s), key=lambda v: (v is None, v))
-    _rewrite(spark, paths, "mart", content_m, rewritten_m,
-             full=lambda: models.mart(read_layer(spark, paths, "stg_basic"),
-                                      read_layer(spark, paths, "stg_services")))
+    _rewrite(spark, paths, "mart", content_m, rewritten_m)
     rows = [("stg_basic", read_layer(spark, paths, "stg_basic").count(), rewritten_b),
             ("stg_services", read_layer(spark, paths, "stg_services").count(), rewritten_s),
             ("mart", read_layer(spark, paths, "mart").count(), rewritten_m)]
@@ -191,12 +187,11 @@ def sorted_years(years: DataFrame) -> list:
     return sorted(vals, key=lambda v: (v is None, v))
 
 
-def _rewrite(spark: SparkSession, paths: LayerPaths, layer: str, content: DataFrame,
-             years: list, full) -> None:
+def _rewrite(spark: SparkSession, paths: LayerPaths, layer: str, content: DataFrame, years: list) -> None:
+    """Replace the partitions of ``years`` by ``content``; a year without rows left keeps one empty file."""
+    write_partitioned(content, paths[layer], dynamic=True)
     present = {r[0] for r in content.select("funding_year").distinct().collect()}
-    if not set(years) <= present and path_exists(spark, paths[layer]):
-        # Some rewritten year has no rows left: rebuild the layer in full.
-        write_partitioned(full().checkpoint(eager=True), paths[layer], dynamic=False)
-        return
-    if not content.isEmpty():
-        write_partitioned(content, paths[layer], dynamic=True)
+    for year in set(years) - present:
+        folder = f"{paths[layer]}/funding_year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+        if path_exists(spark, folder):
+            content.where(F.lit(False)).drop("funding_year").write.mode("overwrite").parquet(folder)

@@ -13,10 +13,11 @@ from pyspark.ml.feature import (
     HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingflow.operators.dedup import keep_first_per_key
+from filingflow.operators.sequences import with_neighbours
 from filingflow.plans.analyses import application_lines
 from filingflow.plans.models import CURRENT, ORIGINAL, latest_year
 from filingflow.plans.reports import CATEGORY_ONE, CATEGORY_TWO
@@ -92,8 +93,7 @@ def amendment_features(raw_b: DataFrame, raw_s: DataFrame) -> DataFrame:
     first = keep_first_per_key(rows, KEY, [
         F.when(F.col("form_version") == ORIGINAL, 0).otherwise(1),
         F.col("last_modified_datetime").asc_nulls_last(), F.col("form_version").asc_nulls_last()])
-    lines = (raw_s.where(F.col("form_version") == ORIGINAL)
-                  .groupBy(*KEY).agg(
+    lines = (raw_s.groupBy(*KEY, F.col("form_version").alias("__version")).agg(
                       F.count(F.lit(1)).alias("lines"),
                       F.count_distinct("service_type").alias("service_types"),
                       F.count_if(F.col("service_category") == CATEGORY_ONE).alias("c1_lines"),
@@ -101,7 +101,7 @@ def amendment_features(raw_b: DataFrame, raw_s: DataFrame) -> DataFrame:
                       F.sum(F.col("quantity").try_cast("double")).alias("quantity")))
     created = F.col("created_datetime").try_cast("timestamp_ntz")
     feats = first.select(
-        *KEY, F.col("funding_year").try_cast("int").alias("year"),
+        *KEY, F.col("form_version").alias("__first"), F.col("funding_year").try_cast("int").alias("year"),
         F.coalesce("applicant_type", F.lit("?")).alias("applicant_type"),
         F.coalesce("organization_type", F.lit("?")).alias("organization_type"),
         F.coalesce("form_status", F.lit("?")).alias("form_status"),
@@ -109,7 +109,8 @@ def amendment_features(raw_b: DataFrame, raw_s: DataFrame) -> DataFrame:
         F.col("rfp_identifier").isNotNull().cast("double").alias("has_rfp"),
         F.coalesce(F.month(created), F.lit(0)).cast("double").alias("created_month"),
         F.coalesce(F.length("category_one_description"), F.lit(0)).cast("double").alias("description_len"))
-    j = feats.join(outcome, KEY).join(lines, KEY, "left")
+    own = [feats[k] == lines[k] for k in KEY] + [feats["__first"].eqNullSafe(lines["__version"])]
+    j = feats.join(lines, own, "left").drop(*[lines[k] for k in KEY]).join(outcome, KEY)
     return j.select(*KEY, "year", "applicant_type", "organization_type", "form_status", "eligible",
                     "has_rfp", "created_month", "description_len",
                     *[F.coalesce(c, F.lit(0)).cast("double").alias(c)
@@ -147,11 +148,11 @@ def amendment_risk_model(raw_b: DataFrame, raw_s: DataFrame) -> DataFrame:
     model = train_amendment_model(data.where(F.col("year") < latest))
     scored = model.transform(data.where(F.col("year") == latest))
     score = vector_to_array("probability")[1]
-    w = Window.partitionBy("funding_year").orderBy(F.col("risk_score").desc(), "application_number")
     out = scored.select("application_number", F.col("year").alias("funding_year"),
                         score.alias("risk_score"), (F.col("label") == 1.0).alias("amended"))
-    return out.withColumn("risk_rank", F.row_number().over(w)).select(
-        "application_number", "funding_year", "risk_score", "risk_rank", "amended")
+    order = [F.col("risk_score").desc(), F.col("application_number").asc()]
+    return with_neighbours(out, ["funding_year"], order, [], positions=True).select(
+        "application_number", "funding_year", "risk_score", F.col("position").alias("risk_rank"), "amended")
 
 
 # Forecast --------------------------------------------------------------------

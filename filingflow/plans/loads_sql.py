@@ -42,13 +42,12 @@ WHERE funding_year IS NULL OR TRY_CAST(trim(funding_year) AS INTEGER) IS NULL
    OR TRY_CAST(trim(funding_year) AS INTEGER) NOT IN (SELECT y FROM syears)
 UNION ALL SELECT {_S} FROM sb"""
 
-_UPSERT_OK = ("NULLIF(trim(application_number), '') IS NOT NULL "
-              "AND NULLIF(trim(funding_year), '') IS NOT NULL")
+_UPSERT_OK = "application_number <> '' AND funding_year <> ''"
 
 # Stored versions not delivered again, plus the newest delivered record per version key.
 UPSERT_BASIC_VERSIONS_SQL = f"""WITH {_BATCH_CTE},
 ub AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (
-          PARTITION BY application_number, funding_year, form_version ORDER BY row_id DESC) AS __k
+          PARTITION BY application_number, funding_year, form_version ORDER BY row_id DESC, fetch_id DESC) AS __k
         FROM bdec WHERE {_UPSERT_OK}) WHERE __k = 1)
 SELECT {_B_STORED} FROM raw_basic r WHERE NOT EXISTS (
   SELECT 1 FROM ub WHERE ub.application_number IS NOT DISTINCT FROM r.application_number

@@ -1,8 +1,8 @@
 """Reading and writing the stored layers.
 
-Raw tables are all-text and partitioned by ``funding_year``. Reads always pass
-an explicit schema: without one, a text year comes back as an integer and an
-empty table cannot be read at all.
+Raw tables are all-text and partitioned by the integer value of their
+``funding_year``, whose text is stored as it came. Reads always pass an explicit
+schema: without one, an empty table cannot be read at all.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingflow.schemas import (
@@ -79,7 +80,6 @@ def history_path(spark: SparkSession, name: str) -> str:
 
 def append_history(spark: SparkSession, df: DataFrame, name: str, time_col: str) -> DataFrame:
     """Append ``df`` with a run id and the run time to history table ``name``; return this run's rows."""
-    from pyspark.sql import functions as F
     run_id = uuid.uuid4().hex
     path = history_path(spark, name)
     (df.withColumn("run_id", F.lit(run_id)).withColumn(time_col, F.current_timestamp())
@@ -87,6 +87,20 @@ def append_history(spark: SparkSession, df: DataFrame, name: str, time_col: str)
     return spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id", time_col)
 
 
+#: Partition column of the raw tables: the funding year as an integer, NULL where the text is none.
+YEAR_PARTITION = "year_partition"
+
+
+def integer_year(c: str = "funding_year") -> Column:
+    """The integer that a year's text stands for, surrounding space ignored; NULL if none."""
+    return F.trim(F.col(c)).try_cast("int")
+
+
+def write_by_year(df: DataFrame, path: str, dynamic: bool) -> None:
+    """Write raw rows partitioned by integer year; ``dynamic`` replaces only the years in ``df``."""
+    write_partitioned(df.withColumn(YEAR_PARTITION, integer_year()), path, YEAR_PARTITION, dynamic)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "funding_year",
                       dynamic: bool = True) -> None:
     """Write ``df`` partitioned by ``partition_col``.
@@ -101,19 +115,20 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "funding_ye
        .parquet(path))
 
 
-def read_partitioned_text(spark: SparkSession, path: str, columns: list[str],
-                          partition_col: str = "funding_year") -> DataFrame:
-    """Read an all-text table written by :func:`write_partitioned`, in ``columns`` order.
+def read_by_year(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a table written by :func:`write_by_year`: ``columns``, all text, then the partition's year.
 
-    The explicit schema keeps the partition values as text (a year stays
-    ``'2024'``, and the ``__HIVE_DEFAULT_PARTITION__`` folder reads as NULL).
     A path that was never written reads as an empty table with these columns.
     """
-    schema = all_string_schema(columns)
+    schema = all_string_schema(columns).add(YEAR_PARTITION, T.IntegerType())
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*columns)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_partitioned_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The ``columns`` of a table written by :func:`write_by_year`, in that order."""
+    return read_by_year(spark, path, columns).select(*columns)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -123,7 +138,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def list_partitions(spark: SparkSession, path: str, partition_col: str = "funding_year") -> dict:
+def list_partitions(spark: SparkSession, path: str) -> dict:
     """Map of partition value to the set of data file names under it."""
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
@@ -133,7 +148,7 @@ def list_partitions(spark: SparkSession, path: str, partition_col: str = "fundin
         return out
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(partition_col + "="):
+        if st.isDirectory() and "=" in name:
             files = {f.getPath().getName() for f in fs.listStatus(st.getPath())
                      if f.getPath().getName().endswith(".parquet")}
             out[name.split("=", 1)[1]] = files

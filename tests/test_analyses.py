@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from filingflow import jobs
+from filingflow.plans import analyses
 from filingflow.plans import analyses_sql as q
 from tests.compare import assert_same_bag, duck_rows, spark_rows
 from tests.conftest import data_dir, duck
+from tests.rows import basic_rows
 
 CASES = {
     "orphan_lines": (jobs.orphan_lines, q.ORPHAN_LINES_SQL),
@@ -45,3 +47,15 @@ def test_matches_reference(spark, name, folder):
     base = data_dir(folder)
     fn, sql = CASES[name]
     assert_same_bag(spark_rows(fn(spark, base)), duck_rows(duck(base), sql), name)
+
+
+def test_field_changes_without_amendments_are_zero(spark):
+    rows = basic_rows(spark, [("1", "2024", "Original", "Ash", "CA")])
+    got = sorted(tuple(r) for r in analyses.amendment_field_changes(rows).collect())
+    assert got == sorted((f, 0, 0) for f in analyses.AMENDMENT_FIELDS)
+
+
+def test_timestamps_with_a_zone_or_without_a_date_are_skipped(spark):
+    times = ["2024-01-01T00:00:00.000", "2024-01-01T00:00:00Z", "2024-01-01T00:00:00+05:00", "2024"]
+    rows = basic_rows(spark, [(str(i), "2024", "Current", "Ash", "CA", t) for i, t in enumerate(times)])
+    assert [r["application_number"] for r in analyses.late_amendments(rows).collect()] == ["0"]

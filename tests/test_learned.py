@@ -11,6 +11,7 @@ from filingflow import jobs
 from filingflow.plans import analyses, learned, models
 from filingflow.schemas import BASIC_COLUMNS, SERVICE_COLUMNS
 from tests.conftest import data_dir
+from tests.rows import basic_rows, line_rows
 
 
 def test_category_model_held_out_accuracy(spark):
@@ -107,3 +108,12 @@ def test_anomaly_scores_match_brute_force(spark):
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9
+
+
+def test_line_features_are_those_of_the_first_filing(spark):
+    basic = basic_rows(spark, [("1", "2024", "Original", "Ash", "CA"), ("1", "2024", "Current", "Ash", "CA"),
+                               ("2", "2024", "Current", "Bay", "NV")])
+    lines = line_rows(spark, [("1", "2024", "Original", "Category 1", "T"), ("1", "2024", "Current", "Category 1", "T"),
+                              ("1", "2024", "Current", "Category 2", "T"), ("2", "2024", "Current", "Category 2", "T")])
+    got = {r["application_number"]: (r["lines"], r["label"]) for r in learned.amendment_features(basic, lines).collect()}
+    assert got == {"1": (1.0, 1.0), "2": (1.0, 0.0)}

@@ -111,3 +111,28 @@ def test_history_tables_accumulate_runs(spark):
     second = append_history(spark, df, "test_history", "at")
     assert first.collect() == second.collect() == [("a", 1)]
     assert spark.read.parquet(history_path(spark, "test_history")).count() >= 2
+
+
+def test_replaced_years_compare_as_integers_and_text_is_kept(spark):
+    path = new_run_dir(spark, "year-text")
+    cols = ["application_number", "funding_year", "service_category"]
+    loads.store_table(spark, _rows(spark, [("1", " 2024", "old"), ("2", "", "empty"), ("3", None, "null")]), path, cols)
+    got = spark_rows(loads.replace_years(spark, path, _rows(spark, [("4", "2024", "new")]), cols))
+    assert sorted(got, key=str) == sorted([("2", "", "empty"), ("3", None, "null"), ("4", "2024", "new")], key=str)
+
+
+def test_records_without_a_fault_are_loaded_and_the_rest_returned(spark):
+    path = new_run_dir(spark, "accepted")
+    cols = ["application_number", "funding_year", "service_category"]
+    bad = loads.load_accepted(spark, _rows(spark, [("1", "2025", "a"), (None, "2025", "b"), ("3", "x", "c"), ("4", "2001", "d")]),
+                              path, cols)
+    assert sorted((r["service_category"], r["reason"]) for r in bad.collect()) == [
+        ("b", "missing_application_number"), ("c", "bad_year"), ("d", "below_floor")]
+    assert spark_rows(read_partitioned_text(spark, path, cols)) == [("1", "2025", "a")]
+
+
+def test_of_equal_row_ids_the_latest_fetch_wins(spark):
+    batch = spark.createDataFrame([("1", "2025", None, "old", "r1", 1), ("1", "2025", None, "new", "r1", 2)],
+                                  "application_number string, funding_year string, form_version string, "
+                                  "v string, row_id string, fetch_id long")
+    assert [r["v"] for r in loads.latest_per_version(batch).collect()] == ["new"]
