@@ -13,22 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingflow.llm import jaccard, jobs, language_id, mixing, packing, quality_rules
+from filingflow.llm.words import bound_batches
 from filingflow.sources.tables import new_run_dir, read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents near enough to a language; those without a language take the one found."""
+    bound_batches(spark)
     found = docs.withColumn("__found", language_id.identify(F.col("text"), language_id.fit(docs))).where("not __found.rejected")
     return found.withColumn("lang", F.coalesce("lang", "__found.lang")).select(*docs.columns)
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that fail no quality rule."""
+    bound_batches(spark)
     return quality_rules.rule_ledger(docs, ledger="__ledger").where(quality_rules.passes("v1", F.col("__ledger.failures"))).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near-duplicates."""
+    bound_batches(spark)
     others = jaccard.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
@@ -44,6 +48,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of at most 4096 tokens."""
+    bound_batches(spark)
     return packing.pack(docs, jobs.vocabulary())
 
 

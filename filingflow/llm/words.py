@@ -14,9 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text handled at once; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
+#: Bytes of rows that Spark hands to a Python worker at once, about.
+BATCH_BYTES = 16_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -28,6 +31,14 @@ _POWERS = np.ones(1, np.uint64)
 _INVERSES = np.ones(1, np.uint64)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of a bounded size, not only a bounded number of rows.
+
+    A worker holds a few copies of a batch, so this bounds its memory where texts are long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse (modulo 2**64), at least ``n`` of each."""
     global _POWERS, _INVERSES
