@@ -23,6 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +57,15 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+def _chunk_id(partition: int, number: int, keys: np.ndarray) -> int:
+    """Id of a partition's chunk: its place in bits 39 to 62 and 19 to 38, and below them a hash of its keys in order.
+
+    The place tells chunks of equal keys apart; the hash tells a chunk from one of other rows that a repeated task puts there.
+    """
+    spread = mix(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return partition << 39 | number << 19 | int(mix(spread.sum(keepdims=True))[0] >> np.uint64(45))
+
+
 def _count_shingles(texts: DataFrame, buckets: int, whole: bool) -> DataFrame:
     """How frequent the shingles of each text are, by chunks of texts.
 
@@ -68,7 +78,8 @@ def _count_shingles(texts: DataFrame, buckets: int, whole: bool) -> DataFrame:
     shift = 64 - (buckets.bit_length() - 1)
 
     def send(batches):
-        for batch in (b.slice(at, CHUNK) for b in batches for at in range(0, b.num_rows, CHUNK)):
+        partition = TaskContext.get().partitionId()
+        for number, batch in enumerate(b.slice(at, CHUNK) for b in batches for at in range(0, b.num_rows, CHUNK)):
             sets, sizes, marks = [], [], []
             for part in slices(batch.column(1)):
                 found, bounds = shingle_sets(part.lower())
@@ -89,7 +100,7 @@ def _count_shingles(texts: DataFrame, buckets: int, whole: bool) -> DataFrame:
             tokens, first, counts = np.unique(spread, return_index=True, return_counts=True)
             who = np.repeat(np.arange(len(n)), sent)[first]
             who[counts > 1] = len(n)
-            chunk = int(mix(np.array([keys.view(np.uint64).sum() + np.uint64(len(keys))]))[0] >> np.uint64(1))
+            chunk = _chunk_id(partition, number, keys)
             rows = [{"bucket": -1 - chunk % 1000, "chunk": chunk, "at": -1, "keys": keys.tobytes(), "sizes": n.astype(np.int32).tobytes(),
                      "marks": np.stack([np.concatenate(marks[::2]), np.concatenate(marks[1::2])]).tobytes(),
                      "sets": found.tobytes() if whole else who.astype(np.uint16).tobytes()}]

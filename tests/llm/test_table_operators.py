@@ -100,3 +100,13 @@ def test_mix_meets_its_targets(spark, monkeypatch):
 
 def test_mix_of_nothing(spark):
     assert mixing.mix(spark.createDataFrame([], "id long, source string, size int"), "id", "source", "size", [1]).count() == 0
+
+
+def test_near_duplicates_in_chunks_of_like_keys(spark):
+    """Chunks with the same keys, or with keys of the same sum, stay apart."""
+    texts = {k: " ".join(f"w{k}-{i}" for i in range(20)) for k in range(4)}
+    parts = [[0, 3], [1, 2], [0, 3], [1, 2]]
+    rows = spark.sparkContext.parallelize([(k, texts[k]) for part in parts for k in part], len(parts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(docs).collect())
+    assert got == [(k, 16, k) for k in range(4) for _ in range(2)]
