@@ -31,10 +31,17 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
+    """Keep exactly one row, one with the smallest id, of each group of near-duplicates.
+
+    Rows of equal id are one document, and one of them is kept. Rows without an id belong to no group and all stay.
+    """
     bound_batches(spark)
-    others = jaccard.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = jaccard.near_duplicates(docs).groupBy("doc_id", "component_id").agg(F.count("*").alias("rows")).checkpoint()
+    repeated = rows.where("doc_id = component_id and rows > 1").select("doc_id")
+    kept = docs.join(rows.where("doc_id != component_id or rows > 1").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():  # spares a second pass over the texts
+        return kept
+    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from filingflow.llm import curve_shards, jaccard, mixing, vector_links
 
 
@@ -110,3 +111,12 @@ def test_near_duplicates_in_chunks_of_like_keys(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(docs).collect())
     assert got == [(k, 16, k) for k in range(4) for _ in range(2)]
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    text = {k: " ".join(f"w{k}-{i}" for i in range(20)) for k in range(3)}
+    rows = [(0, text[0]), (0, text[0]), (0, text[0]), (1, text[1]), (5, text[1]), (5, text[1]), (2, text[2]), (7, None), (None, "a"), (None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] if r["doc_id"] is not None else -1, r["text"] or "") for r in got) == [
+        (-1, "a"), (-1, "b"), (0, text[0]), (1, text[1]), (2, text[2]), (7, "")]
