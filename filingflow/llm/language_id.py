@@ -36,7 +36,7 @@ class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
     owner: np.ndarray
-    floor: float  #: least cosine accepted
+    floors: np.ndarray  #: least cosine accepted, by language
 
 
 def _counts(texts: Slice) -> np.ndarray:
@@ -80,12 +80,15 @@ def _clusters(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-        sample: int = 6000, clusters: int = 4) -> LanguageModel | None:
-    """Learn centroids from rows with a text and a language.
+        sample: int = 6000, clusters: int = 4, strange: float = 0.01) -> LanguageModel | None:
+    """Learn centroids from rows with a language and a text that has letters.
+
+    One example in five is held out. A language accepts texts down to half of the
+    cosine that all but the share ``strange`` of its held-out examples reach.
 
     At most about ``sample`` rows are used, spread evenly over the languages
     and chosen by a hash of ``key``; their n-gram counts (4 KB each) are what
-    reaches the driver. Returns None if no row has both.
+    reaches the driver. Returns None if there is no such row.
     """
     rows = docs.select(F.col(f"`{key}`").alias("k"), F.col(f"`{text}`").alias("t"), F.col(f"`{lang}`").alias("l"))
     rows = rows.where("t is not null and l is not null")
@@ -100,19 +103,22 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
     def vector(column: pa.Array) -> pa.Array:
         return pa.array([np.minimum(row, 65535).astype(np.uint16).tobytes() for s in _lower_slices(column) for row in _counts(s)], pa.binary())
 
-    found = sorted((r["l"], r["k"], bytes(r["v"])) for r in chosen.select("l", "k", vector("t").alias("v")).collect())
+    found = sorted((r["l"], r["k"], bytes(r["v"])) for r in chosen.select("l", "k", vector("t").alias("v")).collect() if any(r["v"]))
     if not found:
         return None
     counts = np.array([np.frombuffer(v, np.uint16) for _, _, v in found], np.float32)
     label = np.array([names.index(name) for name, _, _ in found])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     x = _unit(np.log1p(counts) * idf)
-    parts = [_clusters(x[label == i], clusters) for i in range(len(names)) if (label == i).any()]
-    owner = np.concatenate([np.full(len(p), i) for i, p in zip(sorted(set(label)), parts, strict=True)])
-    centroids = np.vstack(parts).astype(np.float32)
-    # Half of the lowest cosine among the examples: only texts unlike all of them are farther away.
-    floor = 0.5 * float((x @ centroids.T).max(1).min())
-    return LanguageModel(names, idf, centroids, owner, floor)
+    parts, owner, floors = [], [], np.zeros(len(names))
+    for i in sorted(set(label)):
+        own = x[label == i]
+        held = np.arange(len(own)) % 5 == 4
+        parts.append(_clusters(own[~held], clusters))
+        owner += [i] * len(parts[-1])
+        near = ((own[held] if held.any() else own) @ parts[-1].T).max(1)
+        floors[i] = 0.5 * np.quantile(near, strange, method="higher")
+    return LanguageModel(names, idf, np.vstack(parts).astype(np.float32), np.array(owner), floors)
 
 
 def identify(text: Column, model: LanguageModel | None) -> Column:
@@ -131,7 +137,7 @@ def identify(text: Column, model: LanguageModel | None) -> Column:
             near = _unit(np.log1p(counts) * model.idf) @ model.centroids.T
             best = near.argmax(1)
             score = np.clip(near[np.arange(len(near)), best].astype(float), 0, 1)
-            far = score < model.floor
+            far = score < model.floors[model.owner[best]]
             known = letters[s.first : s.first + len(s)]
             langs += [model.languages[model.owner[b]] if ok else UNKNOWN for b, ok in zip(best, known, strict=True)]
             scores += [float(v) if ok else 0.0 for v, ok in zip(score, known, strict=True)]
