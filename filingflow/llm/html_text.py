@@ -36,6 +36,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "del", "dfn", "em", "f
 #: Elements that never hold main text, whatever the labelled pages say.
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 
+#: Elements that no class, id or role name excludes.
+FRAMES = {"html", "body", "main", "article"}
+
 #: Words in class, id or role names that mark menus, adverts, notices and comments.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -53,38 +56,92 @@ def _features(name: str, attrs: str) -> list[str]:
     return [f"{name}.{w}" for w in sorted(marks)] or [name]
 
 
-def _weight(name: str, features: list[str], open_names: list[str], weights: Weights) -> float:
-    """Below 0 if words in this element are not main text."""
-    if name in ASIDE or any(f.partition(".")[2] in ASIDE_NAMES for f in features):
+def _weight(name: str, features: list[str], open_names: list[str], weights: Weights, holds: bool) -> float:
+    """Below 0 if words in this element are not main text; never for one that ``holds`` the article, unless its tag says so."""
+    if name in ASIDE and not (holds and name == "form"):
+        return -1.0
+    if holds or name in FRAMES:
+        return 0.0
+    if any(f.partition(".")[2] in ASIDE_NAMES for f in features):
         return -1.0
     if name == "header" and "article" not in open_names and "main" not in open_names:
         return -1.0
     return min(weights.get(f, 0.0) for f in features)
 
 
+def _opens(tag: re.Match) -> bool:
+    return bool(tag["name"]) and not tag["end"] and tag["name"].lower() not in VOID and not tag["attrs"].endswith("/")
+
+
+def _closed(names: list[str], name: str) -> int:
+    """How many of the open elements stay open after an end tag."""
+    return next((i for i in range(len(names) - 1, -1, -1) if names[i] == name), len(names))
+
+
+def _article(page: str, tags: list[re.Match]) -> tuple[int | None, set[int]]:
+    """Place in ``tags`` of the page's article, and the places of all elements that hold it, itself included.
+
+    The article is the longest ``<article>``, or ``<main>`` if that has over four times its words. A page
+    with neither has no article, but the smallest element with a headline and over half of all words is
+    treated as if it held one.
+    """
+    above: dict[int, int | None] = {}
+    stack: list[tuple[int, str, int, int]] = []
+    marked, titled = [], []
+    words = headlines = at = 0
+    for place, tag in enumerate([*tags, None]):
+        words += len(page[at : tag.start() if tag else len(page)].split())
+        name = (tag["name"] or "").lower() if tag else ""
+        if not tag or tag["end"]:
+            depth = _closed([s[1] for s in stack], name) if tag else 0
+            for start, kind, before, seen in stack[depth:]:
+                if kind in ("article", "main"):
+                    marked.append(((words - before) * (4 if kind == "article" else 1), -start))
+                elif headlines > seen:
+                    titled.append((words - before, -start))
+            del stack[depth:]
+        elif _opens(tag):
+            headlines += name == "h1"
+            above[place] = stack[-1][0] if stack else None
+            stack.append((place, name, words, headlines))
+        at = tag.end() if tag else at
+    article = -max(marked)[1] if marked else None
+    step = article if marked else -min((t for t in titled if 2 * t[0] > words), default=(0, 1))[1]
+    holders = set()
+    while step in above:
+        holders.add(step)
+        step = above[step]
+    return article, holders
+
+
 def _parse(page: str, weights: Weights):
-    """Yield (text, words, wanted, cost, inside an article, kinds of the open elements) for each text and tag."""
-    stack: list[tuple[str, bool, list[str]]] = []
+    """Yield (text, words, wanted, cost, kinds of the open elements) for each text and tag.
+
+    Insets in the article, such as adverts between its paragraphs, cost nothing.
+    """
+    tags = list(_TOKEN.finditer(page))
+    article, holders = _article(page, tags)
+    stack: list[tuple[str, bool, list[str], bool]] = []
     at = 0
-    for m in [*_TOKEN.finditer(page), None]:
+    for place, m in enumerate([*tags, None]):
         text = page[at : m.start() if m else len(page)]
         if text:
             text = html.unescape(text)
-            yield text, len(text.split()), not stack or stack[-1][1], 0.0, stack
+            words, wanted = len(text.split()), not stack or stack[-1][1]
+            yield text, words, wanted, 0.0 if wanted or stack[-1][3] else 0.2 * words, stack
         if not m:
             return
         at, name = m.end(), (m["name"] or "").lower()
         if not name:
             continue
-        yield ("" if name in INLINE else " "), 0, True, 0.01 - min(0.0, weights.get(name, 0.0)), stack
-        if m["end"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
-        elif name not in VOID and not m["attrs"].endswith("/"):
+        if _opens(m):
             features = _features(name, m["attrs"])
-            wanted = (not stack or stack[-1][1]) and _weight(name, features, [s[0] for s in stack], weights) >= 0
-            stack.append((name, wanted, features))
+            wanted = (not stack or stack[-1][1]) and _weight(name, features, [s[0] for s in stack], weights, place in holders) >= 0
+            stack.append((name, wanted, features, place == article or bool(stack) and stack[-1][3]))
+        inset = bool(stack) and stack[-1][3] and not stack[-1][1]
+        yield ("" if name in INLINE else " "), 0, True, 0.0 if inset else 0.01 - min(0.0, weights.get(name, 0.0)), stack
+        if m["end"]:
+            del stack[_closed([s[0] for s in stack], name) :]
 
 
 def main_text(page: str | None, weights: Weights) -> str:
@@ -94,7 +151,7 @@ def main_text(page: str | None, weights: Weights) -> str:
         parts.append(text if wanted else " ")
         if total <= 0:
             total, start = 0.0, len(parts) - 1
-        total += words * (1 if wanted else -0.2) - cost
+        total += words * wanted - cost
         if total > best:
             best, region = total, (start, len(parts))
     return " ".join("".join(parts[slice(*region)]).split())
