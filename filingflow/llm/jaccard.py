@@ -101,7 +101,7 @@ def _count_shingles(texts: DataFrame, buckets: int, whole: bool) -> DataFrame:
             who = np.repeat(np.arange(len(n)), sent)[first]
             who[counts > 1] = len(n)
             chunk = _chunk_id(partition, number, keys)
-            rows = [{"bucket": -1 - chunk % 1000, "chunk": chunk, "at": -1, "keys": keys.tobytes(), "sizes": n.astype(np.int32).tobytes(),
+            rows = [{"bucket": -1 - chunk % max(1000, buckets), "chunk": chunk, "at": -1, "keys": keys.tobytes(), "sizes": n.astype(np.int32).tobytes(),
                      "marks": np.stack([np.concatenate(marks[::2]), np.concatenate(marks[1::2])]).tobytes(),
                      "sets": found.tobytes() if whole else who.astype(np.uint16).tobytes()}]
             place = tokens >> np.uint64(shift) if buckets > 1 else np.zeros(len(tokens), np.uint64)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from filingflow.llm.words import Slice, owners, slices
 
 SLOTS, DIMENSIONS, REACH, BLOCK = 1 << 15, 32, 2, 1 << 10
 FEATURES = 2 * DIMENSIONS + 2
+#: Sums of a block that one task adds up, at most, and how often that is repeated.
+FAN, LEVELS = 128, 3
 
 
 def _slots(texts: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,7 +39,7 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
     """Context vectors of all slots, from the whole texts of a one-column table.
 
     Each task sums up its part of the corpus; the sums, at most 4 MB a task, are
-    added up by blocks of slots, and one table of that size reaches the driver.
+    added up by blocks of slots in a tree, and one table of that size reaches the driver.
     """
 
     def summed(batches):
@@ -55,17 +58,20 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
                         total += np.bincount(word * DIMENSIONS + other // 2, 1.0 - 2 * (other % 2), len(total))
         if seen:
             blocks = total.astype(np.float32).reshape(-1, BLOCK * DIMENSIONS)
-            yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "sums": [b.tobytes() for b in blocks]})
+            yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "part": pa.array([TaskContext.get().partitionId()] * len(blocks), pa.int32()),
+                                               "sums": [b.tobytes() for b in blocks]})
 
     def added(group: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(b.as_py(), np.float32).astype(float) for b in group["sums"])
-        return pa.table({"block": group["block"][:1], "sums": [total.astype(np.float32).tobytes()]})
+        return pa.table({"block": group["block"][:1], "part": group["part"][:1], "sums": [total.astype(np.float32).tobytes()]})
 
-    schema = "block int, sums binary"
-    found = texts.mapInArrow(summed, schema).groupBy("block").applyInArrow(added, schema).collect()
+    schema = "block int, part int, sums binary"
+    found = texts.mapInArrow(summed, schema)
+    for _ in range(LEVELS):
+        found = found.withColumn("part", F.floor(F.col("part") / FAN).cast("int")).groupBy("block", "part").applyInArrow(added, schema)
     vectors = np.zeros((SLOTS // BLOCK, BLOCK * DIMENSIONS), np.float32)
-    for row in found:
-        vectors[row["block"]] = np.frombuffer(row["sums"], np.float32)
+    for row in found.collect():
+        vectors[row["block"]] += np.frombuffer(row["sums"], np.float32)
     vectors = vectors.reshape(SLOTS, DIMENSIONS)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
