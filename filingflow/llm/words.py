@@ -23,6 +23,8 @@ BATCH_BYTES = 16_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -78,6 +80,25 @@ class Slice:
         """The same texts with A-Z in lower case."""
         return Slice(self.first, _LOWER[self.data], self.bounds)
 
+    def parts(self, inside: np.ndarray) -> Iterator[Slice]:
+        """The same texts, a long one in parts of about ``SLICE_BYTES``, none cut within a run of ``inside`` bytes."""
+        size = len(self.data)
+        if size <= 2 * SLICE_BYTES:
+            yield self
+            return
+        at = 0
+        while at < size:
+            end = at + SLICE_BYTES
+            while end < size:
+                gaps = np.flatnonzero(~inside[self.data[end : end + SLICE_BYTES]])
+                if len(gaps):
+                    end += int(gaps[0])
+                    break
+                end += SLICE_BYTES
+            end = min(end, size)
+            yield Slice(self.first, self.data[at:end], np.array([0, end - at]))
+            at = end
+
     def sums(self, per_byte: np.ndarray) -> np.ndarray:
         """Sum of a value per byte over each text."""
         total = np.concatenate(([0], np.cumsum(per_byte, dtype=np.int64)))
@@ -192,3 +213,14 @@ def shingle_sets(texts: Slice, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
         new = np.concatenate(([True], (found[1:] != found[:-1]) | (text[1:] != text[:-1])))
         found, text = found[new], text[new]
     return found, np.searchsorted(text, np.arange(len(texts) + 1))
+
+
+def letter_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of ASCII letters, digits and non-ASCII characters: for each its text's place in the column, and its hash.
+
+    A-Z and a-z are alike. A text's runs may come in several parts.
+    """
+    for texts in slices(column):
+        for part in texts.parts(_LETTER):
+            runs = part.lower()._spans(_LETTER[part.data])
+            yield part.first + owners(runs.bounds()), runs.hashes()
