@@ -5,7 +5,7 @@ itself; each round a key takes the least label of its nodes, each node the
 least label of its keys, and each label is then replaced by its own label
 (which halves chains). Every step is a join or a grouped ``min`` with partial
 aggregation, so a key shared by a third of all nodes is reduced map-side
-before it is shuffled. Each round is checkpointed to the shared folder, and
+before it is shuffled. Each round is stored in the shared folder, and
 only the number of changed labels reaches the driver.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingflow.sources.tables import shared_dir
+from filingflow.sources.tables import stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,9 +24,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     linked to a key; nodes sharing a key are connected). Returns ``node``,
     ``component``.
     """
-    shared_dir(nodes.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    edges = stored(edges.select("node", "key").distinct(), "component-edges")
+    labels = stored(nodes.select("node", F.col("node").alias("label")).distinct(), "component-labels")
     while True:  # labels only ever decrease
         key_label = (edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl")))
         node_label = (edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("nl")))
@@ -35,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jump = stepped.select(F.col("node").alias("__n"), F.col("label").alias("__l"))
         jumped = (stepped.join(jump, stepped["label"] == jump["__n"], "left")
                          .select("node", F.least("label", F.coalesce("__l", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = stored(jumped, "component-labels")
         changed = (jumped.join(labels.select("node", F.col("label").alias("__old")), "node")
                          .where(F.col("label") != F.col("__old")).limit(1).count())
         labels = jumped

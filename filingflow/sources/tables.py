@@ -73,6 +73,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    For loops: a table on disk has its true size. A checkpoint has the planner's estimate, which
+    multiplies with each join, until planning the next round takes longer than running it.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def history_path(spark: SparkSession, name: str) -> str:
     """A table kept across runs under the shared folder, for appended audit rows."""
     return f"{shared_dir(spark)}/filingflow/history/{name}"
