@@ -64,6 +64,12 @@ def hilbert_index(cell: list[str], bits: int = BITS) -> Column:
     return F.expr(f"transform(array({gray}), x -> {index})[0]")
 
 
+def even_runs(rank: str, total: int, shards: int) -> dict[str, Column]:
+    """Columns ``shard`` and ``slot`` of the rows at places ``rank`` of ``total``, cut into runs that differ by one row at most."""
+    shard = f"`{rank}` * {shards}L div {max(total, 1)}L"
+    return {"shard": F.expr(shard).cast("int"), "slot": F.expr(f"`{rank}` - ({shard} * {total}L + {shards - 1}L) div {shards}L")}
+
+
 def curve_shards(rows: DataFrame, columns: list[str], key: str, shards: int) -> DataFrame:
     """Add ``curve``, ``shard`` (0 to ``shards - 1``) and ``slot`` (the place in it, gapless from 0).
 
@@ -79,10 +85,7 @@ def curve_shards(rows: DataFrame, columns: list[str], key: str, shards: int) ->
     cells = {f"__c{i}": _range(v, bounds[i] or []) for i, v in enumerate(numbers)}
     placed = rows.withColumns(cells).withColumn("curve", hilbert_index(list(cells))).drop(*cells)
     placed = ranked(placed, [F.col("curve"), F.xxhash64(f"`{key}`"), F.col(f"`{key}`")], "__rank")
-    total = placed.count()
-    shard = F.expr(f"__rank * {shards} div {max(total, 1)}")
-    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return placed.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("__rank") - first).drop("__rank")
+    return placed.withColumns(even_runs("__rank", placed.count(), shards)).drop("__rank")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
