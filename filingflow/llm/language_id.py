@@ -148,4 +148,5 @@ def identify(text: Column, model: LanguageModel | None) -> Column:
             [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
             ["lang", "score", "rejected"])
 
-    return identified(text)
+    # else Spark would repeat the work for a filter on the result
+    return identified.asNondeterministic()(text)
