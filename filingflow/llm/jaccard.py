@@ -20,6 +20,8 @@ all members of the groups that they may belong to.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,12 +31,12 @@ from pyspark.sql import functions as F
 
 from filingflow.llm.words import mix, owners, shingle_sets, slices
 from filingflow.operators.components import connected_components
-from filingflow.sources.tables import new_run_dir, shared_dir
+from filingflow.sources.tables import new_run_dir, shared_dir, stored
 
 #: Bytes of text whose shingles are counted in one task, about.
 BUCKET_BYTES = 16_000_000
-#: Texts whose shingles are sent together, at most.
-CHUNK = 4000
+#: Texts whose shingles are sent together, at most, and their bytes, about.
+CHUNK, CHUNK_BYTES = 4000, 2_000_000
 #: Texts of each side that are compared in one task.
 BLOCK = 1000
 
@@ -66,6 +68,14 @@ def _chunk_id(partition: int, number: int, keys: np.ndarray) -> int:
     return partition << 39 | number << 19 | int(mix(spread.sum(keepdims=True))[0] >> np.uint64(45))
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in chunks of few texts and few bytes; a longer text is a chunk of its own."""
+    for batch in batches:
+        for texts in slices(batch.column(1), CHUNK_BYTES):
+            for at in range(0, len(texts), CHUNK):
+                yield batch.slice(texts.first + at, min(CHUNK, len(texts) - at))
+
+
 def _count_shingles(texts: DataFrame, buckets: int, whole: bool) -> DataFrame:
     """How frequent the shingles of each text are, by chunks of texts.
 
@@ -79,7 +89,7 @@ def _count_shingles(texts: DataFrame, buckets: int, whole: bool) -> DataFrame:
 
     def send(batches):
         partition = TaskContext.get().partitionId()
-        for number, batch in enumerate(b.slice(at, CHUNK) for b in batches for at in range(0, b.num_rows, CHUNK)):
+        for number, batch in enumerate(_chunks(batches)):
             sets, sizes, marks = [], [], []
             for part in slices(batch.column(1)):
                 found, bounds = shingle_sets(part.lower())
@@ -300,19 +310,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     chunks = spark.read.parquet(path)
     lists = chunks.groupBy("chunk").applyInArrow(_postings, "token: bigint, key: bigint, n: bigint, shared: bigint, central: double, known: bigint")
     lists = lists.withColumn("component", F.col("key")).checkpoint()
-    stored = new_run_dir(spark, "shingle-sets")
-    chunks.where("at = -1").select("keys", "sizes", "sets").mapInArrow(_sets, "key: bigint, shingles: binary").write.mode("overwrite").parquet(stored)
-    sets = spark.read.parquet(stored)
+    sets = stored(chunks.where("at = -1").select("keys", "sizes", "sets").mapInArrow(_sets, "key: bigint, shingles: binary"), "shingle-sets")
     edges = None
     while True:
-        new = _verified(_led(lists), sets).checkpoint()
+        new = stored(_verified(_led(lists), sets), "text-links")
         if new.isEmpty():
             break
         edges = new if edges is None else edges.union(new)
         labels = _labels(edges).select(F.col("node").alias("key"), F.col("component").alias("joined"))
         lists = (lists.join(labels, "key", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined"))
         mixed = lists.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("token")
-        lists = lists.join(mixed, "token", "left_semi").checkpoint()
+        lists = stored(lists.join(mixed, "token", "left_semi"), "shingle-lists")
     new = _between(lists, sets)
     edges = (new if edges is None else edges.union(new)).checkpoint()
     labels = _labels(edges).select(F.col("node").alias("first"), F.col("component").alias("joined"))

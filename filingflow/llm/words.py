@@ -107,6 +107,15 @@ class Slice:
     def words(self) -> Spans:
         return self._spans(~_SPACE[self.data])
 
+    def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words, and bounds of the texts in them; a long text is read in parts."""
+        found, counts = [], np.zeros(len(self), np.int64)
+        for part in self.parts(~_SPACE):
+            words = part.words()
+            found.append(words.hashes())
+            counts += np.diff(words.bounds())
+        return np.concatenate(found), np.concatenate(([0], np.cumsum(counts)))
+
     def lines(self) -> Spans:
         """The lines (split at line feeds) that hold a word."""
         found = self._spans(self.data != 10)
@@ -195,9 +204,11 @@ def shingle_sets(texts: Slice, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer words has one shingle, its whole sequence of words; one
     without words has none. Within a text the hashes ascend.
     """
-    words = texts.words()
-    bounds, hashes = words.bounds(), words.hashes()
+    hashes, bounds = texts.word_hashes()
     found, at = windows(hashes, bounds, width)
+    if len(texts) == 1 and len(found):
+        found = np.unique(found)
+        return found, np.array([0, len(found)])
     text = owners(bounds)[at]
     counts = np.diff(bounds)
     short = np.flatnonzero((counts > 0) & (counts < width))

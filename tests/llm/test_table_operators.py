@@ -36,6 +36,11 @@ def test_near_duplicates_match_all_pairs(spark):
         for _ in range(pick.randint(1, 25)):
             copy = [w if pick.random() > 0.02 else pick.choice(words) for w in base]
             texts[len(texts)] = " ".join(copy)
+    for _ in range(6):  # chains: each text an edited copy of the one before
+        chain = pick.choices(words, k=pick.randint(30, 80))
+        for _ in range(12):
+            texts[len(texts)] = " ".join(chain)
+            chain[pick.randrange(len(chain))] = pick.choice(words)
     sets = {}
     for k, text in texts.items():
         w = "".join(c.lower() if c.isascii() else c for c in text or "").split()
@@ -46,6 +51,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(docs).collect()} == want
 
 
+def test_runs_of_a_large_table_are_even(spark):
+    total = 60_000_000_001
+    ends = [0, total - 1, *[total * s // 40 + d for s in range(1, 40) for d in (-1, 0, 1)]]
+    rows = spark.createDataFrame([(e,) for e in ends], "at long").withColumns(curve_shards.even_runs("at", total, 40)).collect()
+    for r in rows:
+        first = next(i for i in range(r["at"] - r["slot"], total) if i * 40 // total == r["shard"])
+        assert r["at"] * 40 // total == r["shard"] and r["at"] - first == r["slot"]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -120,3 +134,10 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     got = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
     assert sorted((r["doc_id"] if r["doc_id"] is not None else -1, r["text"] or "") for r in got) == [
         (-1, "a"), (-1, "b"), (0, text[0]), (1, text[1]), (2, text[2]), (7, "")]
+
+
+def test_language_filter_runs_one_python_step(spark):
+    docs = spark.createDataFrame([(i, "the cat sat on the mat", "en", "a", 22) for i in range(20)], "doc_id long, text string, lang string, source string, n_chars int")
+    for stage in (corpus_pipeline.known_languages, corpus_pipeline.good_texts):
+        plan = stage(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1, plan
