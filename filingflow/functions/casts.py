@@ -25,3 +25,14 @@ def is_int_text(c) -> Column:
     """True when text (trimmed) is an integer."""
     col = F.col(c) if isinstance(c, str) else c
     return F.trim(col).try_cast("long").isNotNull()
+
+
+def local_datetime(c: str) -> Column:
+    """An ISO-8601 date and time without zone as TIMESTAMP_NTZ; NULL for any other text."""
+    sound = F.col(c).rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?$")
+    return F.when(sound, F.translate(c, ",", ".").try_cast("timestamp_ntz"))
+
+
+def decimal_number(c: str) -> Column:
+    """A decimal number as a double; NULL for any other text, such as NaN."""
+    return F.when(F.trim(c).rlike(r"^[+-]?(\d+[.]?\d*|[.]\d+)([eE][+-]?\d+)?$"), F.trim(c).try_cast("double"))

@@ -13,15 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.plans import analyses, estimates, intake, layers, learned, loads, models, quality, reports
+from filingflow.plans import (
+    analyses, backtest, changes, demand, estimates, intake, layers, learned, loads, models, quality, reports, standard,
+)
 from filingflow.plans import refresh as refresh_plan
 from filingflow.schemas import (
-    BASIC_COLUMNS, BASIC_LOAD_COLUMNS, BASIC_RESOURCE, REPORT_COLUMNS,
+    BASIC_LOAD_COLUMNS, BASIC_RESOURCE, RAW_BASIC_SCHEMA, RAW_SERVICES_SCHEMA, REPORT_COLUMNS,
     SERVICE_COLUMNS, SERVICES_RESOURCE,
 )
+from filingflow.sources import incremental, paged_api, recorded
 from filingflow.sources import pages as api
 from filingflow.sources.tables import (
-    append_history, history_path, new_run_dir, read_api_pages, read_raw_basic, read_raw_services,
+    append_history, history_path, new_run_dir, read_api_pages, read_raw_basic, read_raw_services, read_table, stored,
 )
 
 
@@ -330,8 +333,149 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return append_history(spark, audit, "load_audit", "audited_at")
 
 
+# Reading the API ------------------------------------------------------------
+
+#: The fetch that earlier loads came from, and the one that brings the tables up to date.
+FIRST_FETCH, LATEST_FETCH = 1, 2
+RESOURCES = (BASIC_RESOURCE, SERVICES_RESOURCE)
+
+
+def _scan(spark: SparkSession, base_dir: str, resources: tuple[str, ...] = RESOURCES, runs: tuple[int, ...] | None = None,
+          **options) -> DataFrame:
+    """Records of every recorded API, read through the paged source: its source, run and resource, and ``record_json``."""
+    responses = read_table(spark, base_dir, "api_recorded")
+    root = recorded.store_responses(responses)
+    out = spark.createDataFrame([], "source_id bigint, run_no int, resource string, record_json string")
+    for source_id, run_no, size in recorded.recorded_apis(responses):
+        for resource in resources if runs is None or run_no in runs else ():
+            records = recorded.read_recorded(spark, root, source_id, run_no, size, resource, **options)
+            out = out.unionByName(records.select(F.lit(source_id).cast("bigint").alias("source_id"), F.lit(run_no).alias("run_no"), "resource", "record_json"))
+    return out
+
+
+def source_paged_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record of both resources, read in full through the paged API with its retries."""
+    return recorded.with_fields(_scan(spark, base_dir), ["source_id", "run_no"])
+
+
+def source_select(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number, year and version of every application record; the API sends only these fields, page after page.
+
+    The records have no id. Equal ones are kept as often as they are sent.
+    """
+    found = _scan(spark, base_dir, (BASIC_RESOURCE,), select=",".join(recorded.FIELDS))
+    return recorded.with_fields(found, ["source_id", "run_no"]).select("source_id", "run_no", *recorded.FIELDS)
+
+
+def _new_records(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Records that the API gained since the first fetch, fetched from each resource's mark on into ``root``."""
+    responses = read_table(spark, base_dir, "api_recorded")
+    answers = recorded.store_responses(responses)
+    apis = recorded.recorded_apis(responses)
+    out = None
+    for source_id, _, size in (a for a in apis if a[1] == LATEST_FETCH):
+        loaded = [a for a in apis if a[:2] == (source_id, FIRST_FETCH)]
+        for resource in RESOURCES:
+            def read(mark: str, pages: int, at=(source_id, LATEST_FETCH, size, resource)) -> DataFrame:
+                found = recorded.read_recorded(spark, answers, *at, after_id=mark, max_pages=pages)
+                return recorded.with_fields(found, [])
+
+            mark = incremental.greatest_id(recorded.with_fields(recorded.read_recorded(spark, answers, *loaded[0], resource), [])) if loaded else None
+            new = incremental.fetch_after(spark, read, mark, f"{root}/{source_id}-{resource}")
+            new = new.select(F.lit(source_id).cast("bigint").alias("source_id"), "*")
+            out = new if out is None else out.unionByName(new)
+    if out is None:
+        return recorded.with_fields(_scan(spark, base_dir, ()), ["source_id"])
+    return out
+
+
+def _store_marks(spark: SparkSession, records: DataFrame) -> None:
+    """Append the marks that the records reach to the marks table, for the next fetch."""
+    marks = records.groupBy("source_id", "resource").agg(F.max("row_id").alias("mark"))
+    append_history(spark, marks, "api_marks", "stored_at")
+
+
+def incremental_api_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Only the records that the API gained since the greatest id already loaded; the new marks are stored."""
+    new = _new_records(spark, base_dir, new_run_dir(spark, "incremental-fetch"))
+    _store_marks(spark, new)
+    return new
+
+
+def source_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records added, edited in place or withdrawn between the first fetch and the latest."""
+    records = stored(source_paged_scan(spark, base_dir), "api-records")
+    before, after = (records.where(F.col("run_no") == run) for run in (FIRST_FETCH, LATEST_FETCH))
+    return changes.record_changes(before, after, ["source_id", "resource", "row_id"])
+
+
+def _clean_tables(spark: SparkSession, base_dir: str, root: str) -> tuple[str, str]:
+    """The clean pair of raw tables, stored by year in a fresh folder."""
+    for name, schema, columns in (("clean_basic", RAW_BASIC_SCHEMA, BASIC_LOAD_COLUMNS), ("clean_services", RAW_SERVICES_SCHEMA, SERVICE_COLUMNS)):
+        loads.store_table(spark, read_table(spark, base_dir, name, schema), f"{root}/{name}", columns)
+    return f"{root}/clean_basic", f"{root}/clean_services"
+
+
+def _api_batches(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of each resource with all columns of its raw table."""
+    return tuple(paged_api.decode_api_records(records.where(F.col("resource") == resource), columns)
+                 for resource, columns in ((BASIC_RESOURCE, BASIC_LOAD_COLUMNS), (SERVICES_RESOURCE, SERVICE_COLUMNS)))
+
+
+def refresh_reports_published(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole refresh, from the API to published reports; every row of the reports.
+
+    Raises :class:`filingflow.plans.quality.QualityGateFailed` and publishes nothing if a check fails.
+    """
+    root = new_run_dir(spark, "api-refresh")
+    tables = _clean_tables(spark, base_dir, root)
+    records = stored(_scan(spark, base_dir, runs=(LATEST_FETCH,)), "api-records")
+    refresh_plan.refresh_records(spark, *_api_batches(records), *tables, root + "/layers", root + "/reports")
+    return layers.published_reports(spark, root + "/reports").select("report", "row_json")
+
+
+def incremental_refresh_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring tables, layers and reports up to date from only the API's new records; rows per year afterwards.
+
+    The marks for the next fetch are stored last. A refresh that stops or fails its checks leaves the old ones, so
+    the same records are fetched and applied again.
+    """
+    root = new_run_dir(spark, "incremental-refresh")
+    tables = _clean_tables(spark, base_dir, root)
+    records = _new_records(spark, base_dir, root + "/fetch")
+    batches = _api_batches(records)
+    refresh_plan.refresh_increment(spark, *batches, *tables, root + "/layers", root + "/reports")
+    _store_marks(spark, records)
+    paths = layers.LayerPaths(root + "/layers")
+    lines = models.lines_per_application(layers.read_layer(spark, paths, "stg_basic"), layers.read_layer(spark, paths, "stg_services"))
+    years = lines.groupBy("funding_year").agg(F.count("*").alias("applications"), F.sum("line_items").alias("line_items"))
+    return (years.join(refresh_plan.records_per_year(list(batches)), "funding_year", "left")
+            .select("funding_year", "applications", "line_items", F.coalesce("new_records", F.lit(0)).cast("bigint").alias("new_records")))
+
+
 # Analyses -------------------------------------------------------------------
 
+def open_bidding_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applications open to vendors' bids on each calendar day."""
+    return demand.open_bidding_calendar(models.stg_basic(read_raw_basic(spark, base_dir), demand.CALENDAR_COLUMNS))
+
+
+def recipient_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Schools and libraries that the requested services are for, from the line items' lists of entity numbers."""
+    return demand.recipient_entities(*_layers(spark, base_dir))
+
+
+def standardised_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged applications with clean, typed names, states, ZIP codes, coordinates and times."""
+    return standard.standardised_applications(models.stg_basic(read_raw_basic(spark, base_dir), standard.READ))
+
+
+def amendment_risk_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year, how well amendment risk learned from earlier years ranks that year's applications."""
+    basic, services = (read_table(spark, base_dir, *t) for t in (("clean_basic", RAW_BASIC_SCHEMA), ("clean_services", RAW_SERVICES_SCHEMA)))
+    return backtest.ranking_quality(stored(backtest.held_out_scores(basic, services), "held-out-scores"))
+
+
 def orphan_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line items matching no staged application, with the reason."""
     return analyses.orphan_lines(*_layers(spark, base_dir))

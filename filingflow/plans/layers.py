@@ -9,6 +9,7 @@ same stored rows as a full rebuild.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,14 +83,20 @@ def write_reports(spark: SparkSession, paths: LayerPaths, raw_b: DataFrame, out_
     """Write the seven reports from the stored layers; return them as (report, position, row_json)."""
     frames = report_frames(read_layer(spark, paths, "stg_basic"),
                            read_layer(spark, paths, "stg_services"), raw_b)
-    out = None
     for name, df in frames.items():
         # Reports are small (at most one row per year, state or type); the
         # position keeps each report's order when the rows are read back.
         ordered = df.withColumn("position", F.monotonically_increasing_id())
         path = f"{out_root.rstrip('/')}/{name}"
         ordered.coalesce(1).write.mode("overwrite").parquet(path)
-        back = spark.read.parquet(path)
+    return read_reports(spark, out_root)
+
+
+def read_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the seven written reports as (report, position, row_json)."""
+    out = None
+    for name in REPORTS:
+        back = spark.read.parquet(f"{root.rstrip('/')}/{name}")
         cols = [c for c in back.columns if c != "position"]
         part = back.select(F.lit(name).alias("report"),
                            F.row_number().over(Window.orderBy("position")).alias("position"),
@@ -98,6 +105,32 @@ def write_reports(spark: SparkSession, paths: LayerPaths, raw_b: DataFrame, out_
     return out
 
 
+_EDITIONS = "folder string, published_at timestamp"
+
+
+def publish_reports(spark: SparkSession, paths: LayerPaths, raw_b: DataFrame, root: str) -> str:
+    """Write the seven reports as a new edition, then make it the current one in one step; return its folder.
+
+    Readers of :func:`published_reports` see all reports of one refresh or none, also when
+    a refresh stops half-way.
+    """
+    folder = f"edition-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/{folder}"
+    write_reports(spark, paths, raw_b, path)
+    edition = spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("published_at"))
+    edition.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/editions")
+    return path
+
+
+def published_reports(spark: SparkSession, root: str) -> DataFrame | None:
+    """The reports of the latest edition as (report, position, row_json); None if none was published."""
+    editions = f"{root.rstrip('/')}/editions"
+    if not path_exists(spark, editions):
+        return None
+    latest = spark.read.schema(_EDITIONS).parquet(editions).orderBy(F.desc("published_at")).first()
+    return read_reports(spark, f"{root.rstrip('/')}/{latest['folder']}")
+
+
 @dataclass
 class RefreshOutcome:
     """Result of a gated refresh."""

@@ -14,6 +14,9 @@ records.
 Fetching: up to five attempts per page, waiting 1 s and doubling; status 429,
 500, 502, 503, 504, transport errors and bodies that are not JSON are retried,
 other HTTP errors fail at once, and running out of attempts fails the task.
+With ``after_id`` only records of a greater ``:id`` are read. The API need not filter:
+ids ascend, so the first page that holds such a record is found by bisection, wherever
+withdrawn records have moved it. ``max_pages`` bounds how many pages from there are read.
 An API token, when needed, is read on the executor from the environment
 variable named by ``token_env``, so it never appears in a plan.
 """
@@ -123,6 +126,8 @@ class PagedApiReader(DataSourceReader):
         self.partitions_wanted = max(1, int(options.get("partitions", 1)))
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT))
         self.select = options.get("select")
+        self.after = options.get("after_id", "")
+        self.max_pages = int(options["max_pages"]) if "max_pages" in options else None
 
     def _client(self):
         transport = _load_callable(self.options.get("transport"), http_get)
@@ -153,8 +158,8 @@ class PagedApiReader(DataSourceReader):
             return None
         transport, sleep, headers = self._client()
         body = fetch_json(transport, sleep, self._url(), {"$select": "count(*)"}, headers, self.timeout)
-        rec = page_records(body)[0]
-        return int(next(iter(rec.values())))
+        recs = page_records(body)
+        return int(next(iter(recs[0].values()))) if recs else 0
 
     def partitions(self):
         if self._aggregates():
@@ -162,20 +167,43 @@ class PagedApiReader(DataSourceReader):
         n = self.partitions_wanted
         count = self._record_count()
         if count is None:
+            if self.after or self.max_pages:
+                raise ValueError("after_id and max_pages need the record count")
             return [PageRange(i, n, None) for i in range(n)]
         pages = max(1, -(-count // self.page_size))
-        n = min(n, pages)
-        per = -(-pages // n)
-        out = []
-        for i in range(n):
-            first, last = i * per, min(pages, (i + 1) * per) - 1
-            if first > last:
-                break
-            out.append(PageRange(first, 1, last))
-        out[-1] = PageRange(out[-1].first, 1, None)
+        start = self._first_page_after(pages) if self.after else 0
+        stop = min(pages, start + self.max_pages) if self.max_pages else pages
+        if start >= stop:
+            return []
+        per = -(-(stop - start) // min(n, stop - start))
+        out = [PageRange(first, 1, min(stop, first + per) - 1) for first in range(start, stop, per)]
+        if stop == pages:
+            out[-1] = PageRange(out[-1].first, 1, None)
         return out
 
-    def read(self, partition: PageRange):
+    def _page(self, client, page: int) -> list:
+        transport, sleep, headers = client
+        params = {"$limit": self.page_size, "$offset": page * self.page_size, "$order": ":id"}
+        if self.select:
+            params["$select"] = self.select
+        return page_records(fetch_json(transport, sleep, self._url(), params, headers, self.timeout))
+
+    def _first_page_after(self, pages: int) -> int:
+        """The first page with a record after ``after_id``; ``pages`` if none has one."""
+        client = self._client()
+        low, high = 0, pages
+        while low < high:
+            middle = (low + high) // 2
+            recs = self._page(client, middle)
+            if recs and recs[-1][":id"] <= self.after:
+                low = middle + 1
+            else:
+                high = middle
+        return low
+
+    def read(self, partition: PageRange | None):
+        if partition is None:  # Spark's way to read a source without partitions
+            return
         transport, sleep, headers = self._client()
         if self._aggregates():
             body = fetch_json(transport, sleep, self._url(), {"$select": self.select}, headers,
@@ -183,16 +211,13 @@ class PagedApiReader(DataSourceReader):
             for rec in page_records(body):
                 yield (self.resource, None, json.dumps(rec, ensure_ascii=False))
             return
+        client = transport, sleep, headers
         page = partition.first
         while partition.last is None or page <= partition.last:
-            offset = page * self.page_size
-            params = {"$limit": self.page_size, "$offset": offset, "$order": ":id"}
-            if self.select:
-                params["$select"] = self.select
-            recs = page_records(fetch_json(transport, sleep, self._url(), params, headers,
-                                           self.timeout))
+            recs = self._page(client, page)
             for rec in recs:
-                yield (self.resource, offset, json.dumps(rec, ensure_ascii=False))
+                if not self.after or rec[":id"] > self.after:
+                    yield (self.resource, page * self.page_size, json.dumps(rec, ensure_ascii=False))
             if partition.last is None and len(recs) < self.page_size:
                 return
             page += partition.step
