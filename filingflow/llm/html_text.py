@@ -1,11 +1,12 @@
 """Main text of web pages by maximum-scoring subsequence.
 
-A page is read as a row of words and tags. Words score positive, or negative
-inside an element that holds no main text; tags score negative. One linear scan
-finds the contiguous run of the greatest total score: the content region. The
-weights of elements come from labelled pages, those that mark their own main
-text with ``<article>``: words within and outside it are counted for each kind
-of element.
+A page is read as a row of words and tags. A word scores by the elements around it: what
+kind they are, and which words their names have. Lists of links and tags score negative. One
+linear scan finds the contiguous run of the greatest total score: the content region.
+
+The weights come from labelled pages, those that mark their own main text with ``<article>``:
+words within and outside it are counted for each kind of element and each word in names.
+No name decides alone: an element that holds most of a page is searched whatever it is called.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from dataclasses import dataclass, field
+from itertools import chain
 from math import log
 
 import pyarrow as pa
@@ -33,125 +36,128 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 
-#: Elements that never hold main text, whatever the labelled pages say.
-ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
-
-#: Elements that no class, id or role name excludes.
-FRAMES = {"html", "body", "main", "article"}
-
-#: Words in class, id or role names that mark menus, adverts, notices and comments.
-ASIDE_NAMES = {
-    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "cookie", "cookies", "disqus", "footer", "login", "masthead", "menu", "modal", "nav", "navbar",
-    "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "reply", "replies",
-    "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+#: Elements that end when one of the given elements begins; a paragraph ends at any block.
+ENDED = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
+         "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
+
+#: Weights of elements and of words in class, id and role names, where the labelled pages have no example of them.
+PRIORS = {
+    **dict.fromkeys(["nav", "footer", "aside", "menu", "dialog", "button", "head", ".comment", ".comments", ".disqus", ".replies"], -4.0),
+    **dict.fromkeys([
+        "form", "header", ".ad", ".ads", ".advert", ".advertisement", ".adverts", ".banner", ".breadcrumb", ".breadcrumbs", ".consent",
+        ".cookie", ".cookies", ".footer", ".header", ".login", ".menu", ".modal", ".nav", ".navbar", ".navigation", ".newsletter", ".notice",
+        ".notices", ".pagination", ".popup", ".promo", ".related", ".reply", ".search", ".share", ".sharing", ".sidebar", ".signup",
+        ".social", ".sponsor", ".sponsored", ".subscribe", ".widget"], -1.5),
+    "article": 3.0, "main": 3.0,
+    **dict.fromkeys([".article", ".content", ".entry", ".post", ".story"], 1.0),
 }
 
-Weights = dict[str, float]
-
+#: What a word scores before its elements are considered, and the most that these can add.
+BASE, MOST = 0.5, 0.5
+#: Least and greatest weight learned from labelled pages, and the words that an element must have there.
+RANGE, EXAMPLES = (-4.0, 1.0), 100
 
-def _features(name: str, attrs: str) -> list[str]:
-    """The kind of an element: its tag, with each word of its class, id and role if it has any."""
-    marks = {w for m in _NAMES.finditer(attrs) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if w}
-    return [f"{name}.{w}" for w in sorted(marks)] or [name]
+Weights = dict[str, float]
 
 
-def _weight(name: str, features: list[str], open_names: list[str], weights: Weights, holds: bool) -> float:
-    """Below 0 if words in this element are not main text; never for one that ``holds`` the article, unless its tag says so."""
-    if name in ASIDE and not (holds and name == "form"):
-        return -1.0
-    if holds or name in FRAMES:
-        return 0.0
-    if any(f.partition(".")[2] in ASIDE_NAMES for f in features):
-        return -1.0
-    if name == "header" and "article" not in open_names and "main" not in open_names:
-        return -1.0
-    return min(weights.get(f, 0.0) for f in features)
+@dataclass
+class _Page:
+    """The elements of a page, each after the one that holds it, and its texts and tags in order."""
 
+    parent: list[int] = field(default_factory=lambda: [0])
+    features: list[list[str]] = field(default_factory=lambda: [[]])
+    words: list[int] = field(default_factory=lambda: [0])  # not counting links
+    pieces: list[tuple[str, int, int, float]] = field(default_factory=list)  # text, words, element, score of a word
 
-def _opens(tag: re.Match) -> bool:
-    return bool(tag["name"]) and not tag["end"] and tag["name"].lower() not in VOID and not tag["attrs"].endswith("/")
 
+def _features(name: str, attrs: str) -> list[str]:
+    """The words of an element's class, id and role; its tag if it has none, or if the tag alone says what it is."""
+    marks = {w for m in _NAMES.finditer(attrs) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if w}
+    return [f".{w}" for w in sorted(marks)] + [name] * (not marks or name in PRIORS)
 
-def _closed(names: list[str], name: str) -> int:
-    """How many of the open elements stay open after an end tag."""
-    return next((i for i in range(len(names) - 1, -1, -1) if names[i] == name), len(names))
 
+def _read(page: str) -> _Page:
+    """Read a page in one pass. End tags may be missing: a new block ends a paragraph, a new item the one before."""
+    out = _Page()
+    names, ids = [""], [0]  # of the open elements
+    places: dict[str, list[int]] = defaultdict(list)  # where in them each kind is open
+    blocks = [0]  # and where the blocks are
 
-def _article(page: str, tags: list[re.Match]) -> tuple[int | None, set[int]]:
-    """Place in ``tags`` of the page's article, and the places of all elements that hold it, itself included.
+    def close(depth: int) -> None:
+        while len(names) > depth:
+            name, element = names.pop(), ids.pop()
+            places[name].pop()
+            if blocks[-1] == len(names):
+                blocks.pop()
+            out.words[out.parent[element]] += out.words[element]
 
-    The article is the longest ``<article>``, or ``<main>`` if that has over four times its words. A page
-    with neither has no article, but the smallest element with a headline and over half of all words is
-    treated as if it held one.
-    """
-    above: dict[int, int | None] = {}
-    stack: list[tuple[int, str, int, int]] = []
-    marked, titled = [], []
-    words = headlines = at = 0
-    for place, tag in enumerate([*tags, None]):
-        words += len(page[at : tag.start() if tag else len(page)].split())
-        name = (tag["name"] or "").lower() if tag else ""
-        if not tag or tag["end"]:
-            depth = _closed([s[1] for s in stack], name) if tag else 0
-            for start, kind, before, seen in stack[depth:]:
-                if kind in ("article", "main"):
-                    marked.append(((words - before) * (4 if kind == "article" else 1), -start))
-                elif headlines > seen:
-                    titled.append((words - before, -start))
-            del stack[depth:]
-        elif _opens(tag):
-            headlines += name == "h1"
-            above[place] = stack[-1][0] if stack else None
-            stack.append((place, name, words, headlines))
-        at = tag.end() if tag else at
-    article = -max(marked)[1] if marked else None
-    step = article if marked else -min((t for t in titled if 2 * t[0] > words), default=(0, 1))[1]
-    holders = set()
-    while step in above:
-        holders.add(step)
-        step = above[step]
-    return article, holders
-
-
-def _parse(page: str, weights: Weights):
-    """Yield (text, words, wanted, cost, kinds of the open elements) for each text and tag.
-
-    Insets in the article, such as adverts between its paragraphs, cost nothing.
-    """
-    tags = list(_TOKEN.finditer(page))
-    article, holders = _article(page, tags)
-    stack: list[tuple[str, bool, list[str], bool]] = []
     at = 0
-    for place, m in enumerate([*tags, None]):
-        text = page[at : m.start() if m else len(page)]
+    for tag in chain(_TOKEN.finditer(page), [None]):
+        text = html.unescape(page[at : tag.start() if tag else len(page)])
         if text:
-            text = html.unescape(text)
-            words, wanted = len(text.split()), not stack or stack[-1][1]
-            yield text, words, wanted, 0.0 if wanted or stack[-1][3] else 0.2 * words, stack
-        if not m:
-            return
-        at, name = m.end(), (m["name"] or "").lower()
+            words, block = len(text.split()), names[blocks[-1]]
+            if not places["a"] or block in HEADINGS:
+                score = 1.0
+                out.words[ids[-1]] += words
+            else:
+                score = 0.1 if block == "p" else -0.5  # lists of links are menus
+            out.pieces.append((text, words, ids[-1], score))
+        if not tag:
+            break
+        at, name = tag.end(), (tag["name"] or "").lower()
         if not name:
             continue
-        if _opens(m):
-            features = _features(name, m["attrs"])
-            wanted = (not stack or stack[-1][1]) and _weight(name, features, [s[0] for s in stack], weights, place in holders) >= 0
-            stack.append((name, wanted, features, place == article or bool(stack) and stack[-1][3]))
-        inset = bool(stack) and stack[-1][3] and not stack[-1][1]
-        yield ("" if name in INLINE else " "), 0, True, 0.0 if inset else 0.01 - min(0.0, weights.get(name, 0.0)), stack
-        if m["end"]:
-            del stack[_closed([s[0] for s in stack], name) :]
+        if tag["end"]:
+            # the end of an inline element does not end a block within it
+            if places[name] and (name not in INLINE or places[name][-1] > blocks[-1]):
+                close(places[name][-1])
+        elif name not in INLINE:
+            while names[blocks[-1]] in ENDED.get(name, {"p"}) and name not in VOID:
+                close(blocks[-1])
+        out.pieces.append(("" if name in INLINE else " ", 0, ids[-1], 0.0))
+        if not tag["end"] and name not in VOID and not tag["attrs"].endswith("/"):
+            places[name].append(len(names))
+            if name not in INLINE:
+                blocks.append(len(names))
+            out.parent.append(ids[-1])
+            out.features.append(_features(name, tag["attrs"]))
+            out.words.append(0)
+            names.append(name)
+            ids.append(len(out.parent) - 1)
+    close(1)
+    return out
+
+
+def _standing(page: _Page, weights: Weights) -> list[float]:
+    """For each element, how surely its words are main text; below 0 if rather not.
+
+    The weights of all elements around a word add up. The more of the page's words an element holds, the less its own weight says:
+    whatever it is called, the main text must be in it.
+    """
+    total = max(1, page.words[0])
+    out = [BASE]
+    for parent, features, words in zip(page.parent[1:], page.features[1:], page.words[1:], strict=True):
+        own = sum(weights.get(f, PRIORS.get(f, 0.0)) for f in features)
+        out.append(min(BASE + MOST, out[parent] + own * (1 - (words / total) ** 2)))
+    return out
 
 
 def main_text(page: str | None, weights: Weights) -> str:
-    """Main text of a page: its blocks in order, with single spaces. Null and empty pages have none."""
+    """Main text of a page: its blocks in order, with single spaces. Null and empty pages have none.
+
+    Words that are rather no main text are left out and score nothing, so an advert does not part the text around it.
+    """
+    found = _read(page or "")
+    standing = _standing(found, weights)
     parts, best, total, start, region = [], 0.0, 0.0, 0, (0, 0)
-    for text, words, wanted, cost, _ in _parse(page or "", weights):
+    for text, words, element, score in found.pieces:
+        wanted = standing[element] >= 0
         parts.append(text if wanted else " ")
         if total <= 0:
             total, start = 0.0, len(parts) - 1
-        total += words * wanted - cost
+        total += words * score * standing[element] if wanted and words else -0.001 * wanted
         if total > best:
             best, region = total, (start, len(parts))
     return " ".join("".join(parts[slice(*region)]).split())
@@ -159,11 +165,10 @@ def main_text(page: str | None, weights: Weights) -> str:
 
 def learn_weights(pages: DataFrame, column: str = "html", key: str = "page_id", sample: int = 20_000,
                   kinds: int = 2000) -> Weights:
-    """Weights of the kinds of elements, from pages with one ``<article>``.
+    """Weights of tags and of words in names, from pages with one ``<article>``.
 
-    For each kind, the logarithm of the words in it that are in the article
-    against those that are not. About ``sample`` labelled pages are used, chosen
-    by a hash of ``key``, and the ``kinds`` kinds with the most words are kept.
+    For each, the logarithm of the words in such elements that are in the article against those that are not, links left
+    aside. About ``sample`` labelled pages are used, chosen by a hash of ``key``, and the ``kinds`` kinds with the most words are kept.
     """
     page = F.col(f"`{column}`")
     labelled = pages.where(F.size(F.split(F.lower(page), "<article")) == 2).select(page.alias("page"), F.col(f"`{key}`").alias("k"))
@@ -173,13 +178,18 @@ def learn_weights(pages: DataFrame, column: str = "html", key: str = "page_id",
         for batch in batches:
             found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
             for page in batch.column(0).to_pylist():
-                for _, words, _, _, stack in _parse(page, {}):
-                    if words:
-                        outside = all(s[0] != "article" for s in stack)
-                        # what lies inside a menu says nothing about its own kind
-                        shown = sum(s[1] for s in stack) + 1
-                        for kind in {f for s in stack[:shown] for f in s[2]}:
-                            found[kind][outside] += words
+                read = _read(page)
+                inside, held = [False], [0] * len(read.parent)  # words of the article that an element holds
+                for parent, features in zip(read.parent[1:], read.features[1:], strict=True):
+                    inside.append(inside[parent] or "article" in features)
+                for i in range(len(read.parent) - 1, 0, -1):
+                    held[i] = read.words[i] if inside[i] else held[i]
+                    if not inside[read.parent[i]]:
+                        held[read.parent[i]] += held[i]
+                for i, features in enumerate(read.features):
+                    for kind in features:
+                        found[kind][0] += held[i]
+                        found[kind][1] += read.words[i] - held[i]
             yield pa.RecordBatch.from_pydict({
                 "kind": pa.array(found, pa.string()), "inside": pa.array([v[0] for v in found.values()], pa.int64()),
                 "outside": pa.array([v[1] for v in found.values()], pa.int64())})
@@ -187,8 +197,9 @@ def learn_weights(pages: DataFrame, column: str = "html", key: str = "page_id",
     counted = (labelled.where(F.pmod(F.xxhash64("k"), F.lit(1_000_000)) < share * 1_000_000).select("page")
                .mapInArrow(count, "kind string, inside bigint, outside bigint")
                .groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
+               .where((F.col("inside") + F.col("outside") >= EXAMPLES) & (F.col("kind") != "article"))  # the label itself
                .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(kinds))
-    return {r["kind"]: log((r["inside"] + 1) / (r["outside"] + 1)) for r in counted.collect()}
+    return {r["kind"]: min(RANGE[1], max(RANGE[0], log((r["inside"] + 1) / (r["outside"] + 1)))) for r in counted.collect()}
 
 
 def extract(column: Column, weights: Weights) -> Column:
