@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def broadcast_if_small(df: DataFrame, most: int = 500_000) -> DataFrame:
+    """Mark ``df`` for a broadcast if it has at most ``most`` rows, so that the other side of a join stays in place.
+
+    For stored tables of a few narrow columns, which are cheap to count. Larger
+    ones are joined as the planner sees fit.
+    """
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct key tuples; the partial aggregate dedups map-side before the shuffle."""
     return df.select(*keys).distinct()

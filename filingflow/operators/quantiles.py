@@ -6,7 +6,8 @@ width shrinks level by level (for example a day, then a second, then a
 microsecond): each level is one distributed aggregate over the rows still in
 range, producing at most ``buckets per level`` rows per target. No level
 collects the values of a group, so a group holding a third of all rows costs
-the same as any other.
+the same as any other. Values meet the ranges by a broadcast, as long as the
+targets are few, so they are not shuffled by group.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingflow.operators.joins import broadcast_if_small
 from filingflow.sources.tables import shared_dir
 
 
@@ -33,10 +35,10 @@ def kth_values(df: DataFrame, groups: Sequence[str], value: str, targets: DataFr
     # State per target: the value range [lo, hi) still holding rank k, and the
     # number of the group's values below lo.
     state = targets.select(*groups, "k", F.lit(None).cast("long").alias("lo"),
-                           F.lit(None).cast("long").alias("hi"), F.lit(0).cast("long").alias("below"))
+                           F.lit(None).cast("long").alias("hi"), F.lit(0).cast("long").alias("below")).checkpoint()
     for width in widths:
         ranges = state.select(*[F.col(g).alias(f"__r_{g}") for g in groups], "lo", "hi").distinct()
-        cand = vals.join(ranges, [vals[g].eqNullSafe(ranges[f"__r_{g}"]) for g in groups], "inner").where(
+        cand = vals.join(broadcast_if_small(ranges), [vals[g].eqNullSafe(ranges[f"__r_{g}"]) for g in groups], "inner").where(
             (F.col("lo").isNull() | (F.col("__v") >= F.col("lo")))
             & (F.col("hi").isNull() | (F.col("__v") < F.col("hi"))))
         hist = (cand.groupBy(*groups, "lo", "hi",
