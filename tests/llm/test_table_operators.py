@@ -79,6 +79,19 @@ def test_vector_links_match_all_pairs(spark, leaf, block):
     assert {k: n for k, (n, _) in got.items()} == {k: sum(k in pair for pair in links) for k in want}
 
 
+def test_copies_of_a_vector_and_repeated_rows(spark):
+    a, b, far = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 0.0, 1e200]
+    rows = [(9, a, 0), (3, a, 0), (3, a, 0), (7, b, 0), (2, a, 1), (8, far, 0), (None, far, 1), (4, None, 0), (4, None, 0)]
+    frame = spark.createDataFrame([(*r, "x", "y") for r in rows], "id long, v array<double>, kind int, class string, leaves string").repartition(4)
+    got = [tuple(r) for r in vector_links.linked_vectors(frame, "id", "v", "kind", 0.93).collect()]
+    want = [(9, 3, 3), (3, 3, 3), (3, 3, 3), (7, 3, 3), (2, 0, 2), (8, 0, 8), (None, 0, None), (4, 0, 4), (4, 0, 4)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_vector_links_of_an_empty_table(spark):
+    assert vector_links.linked_vectors(spark.createDataFrame([], "id long, v array<float>, kind int"), "id", "v", "kind", 0.93).count() == 0
+
+
 @pytest.mark.parametrize(("n", "bits"), [(2, 3), (3, 2)])
 def test_the_curve_visits_neighbouring_cells(spark, n, bits):
     cells = spark.range(1 << n * bits).select(*[F.expr(f"cast(shiftright(id, {bits * i}) & {(1 << bits) - 1} as int)").alias(f"c{i}") for i in range(n)])
