@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingflow.llm.words import Slice, owners, slices, windows
+from filingflow.llm.words import SLICE_BYTES, Slice, owners, slices, windows
 
 #: Words in a window; a window found twice in a text marks its words as repeated.
 REPEAT_WINDOW = 8
@@ -53,7 +53,46 @@ def _repeated(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
+def _repeated_words(hashes: np.ndarray) -> int:
+    """Words of one long text in windows that it holds twice or more; ``hashes`` is overwritten."""
+    n = len(hashes) - REPEAT_WINDOW + 1
+    if n <= 0:
+        return 0
+    for lo in range(0, n, SLICE_BYTES):
+        some = hashes[lo : lo + SLICE_BYTES + REPEAT_WINDOW - 1]
+        found, _ = windows(some, np.array([0, len(some)]), REPEAT_WINDOW)
+        hashes[lo : lo + len(found)] = found
+    keys = hashes[:n]
+    groups = n // (4 * SLICE_BYTES) + 1  # sorted one after the other, as sorting all at once takes more memory
+    covered = np.zeros(len(hashes), bool)
+    for group in range(groups):
+        at = np.flatnonzero(keys % np.uint64(groups) == group)
+        twice = at[_repeated(keys[at], np.zeros(len(at), np.int8)) >= 2]
+        for k in range(REPEAT_WINDOW):
+            covered[twice + k] = True
+    return int(covered.sum())
+
+
+def _measure_long(text: Slice) -> list[np.ndarray]:
+    """The same as :func:`_measure` for one long text, with about two numbers a word in memory."""
+    uses = np.zeros(256, np.int64)
+    for at in range(0, len(text.data), SLICE_BYTES):
+        uses += np.bincount(text.data[at : at + SLICE_BYTES], minlength=256)
+    starts = (np.arange(256) & 0xC0) != 0x80  # first bytes of characters
+    spaces = uses[[0x20, *range(0x09, 0x0E)]].sum()
+    lines = text.long_line_hashes()
+    n_lines, n_dup_lines = len(lines), len(lines) - len(np.unique(lines))
+    del lines
+    hashes, _ = text.word_hashes()
+    upper = uses[65:91].sum()
+    values = [len(hashes), uses[starts].sum() - spaces, uses[_SYMBOLS].sum(), n_dup_lines, _repeated_words(hashes), n_lines,
+              upper, upper + uses[97:123].sum()]
+    return [np.array([v], np.int64) for v in values]
+
+
 def _measure(texts: Slice) -> list[np.ndarray]:
+    if texts.long():
+        return _measure_long(texts)
     words = texts.words()
     bounds = words.bounds()
     n_words = np.diff(bounds)

@@ -23,6 +23,8 @@ BATCH_BYTES = 16_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_LINE = np.ones(256, bool)
+_LINE[0x0A] = False
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -65,6 +67,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def _finished(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return mix(values + lengths.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+
 @dataclass
 class Slice:
     """Some whole texts: ``data`` holds their bytes, text i being ``data[bounds[i]:bounds[i + 1]]``."""
@@ -80,24 +86,26 @@ class Slice:
         """The same texts with A-Z in lower case."""
         return Slice(self.first, _LOWER[self.data], self.bounds)
 
-    def parts(self, inside: np.ndarray) -> Iterator[Slice]:
-        """The same texts, a long one in parts of about ``SLICE_BYTES``, none cut within a run of ``inside`` bytes."""
-        size = len(self.data)
-        if size <= 2 * SLICE_BYTES:
-            yield self
-            return
-        at = 0
-        while at < size:
-            end = at + SLICE_BYTES
-            while end < size:
-                gaps = np.flatnonzero(~inside[self.data[end : end + SLICE_BYTES]])
-                if len(gaps):
-                    end += int(gaps[0])
-                    break
-                end += SLICE_BYTES
-            end = min(end, size)
-            yield Slice(self.first, self.data[at:end], np.array([0, end - at]))
-            at = end
+    def long_runs(self, inside: np.ndarray, solid: np.ndarray) -> Iterator[np.ndarray]:
+        """Hashes of one long text's runs of ``inside`` bytes that hold a ``solid`` one, as :meth:`Spans.hashes` has them.
+
+        The text is read in parts of ``SLICE_BYTES``. A run that goes on in the next part is carried over.
+        """
+        value, length, full = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+        for at in range(0, len(self.data), SLICE_BYTES):
+            data = self.data[at : at + SLICE_BYTES]
+            spans = Slice(self.first, data, np.array([0, len(data)]))._spans(inside[data])
+            count = np.concatenate(([0], np.cumsum(solid[data])))
+            values, lengths, holds = spans.values(), spans.ends - spans.starts, count[spans.ends] > count[spans.starts]
+            if len(value) and inside[data[0]]:
+                values[:1] = value + values[:1] * np.uint64(pow(_BASE, int(length[0]), 1 << 64))
+                lengths[:1] += length
+                holds[:1] |= full
+            else:
+                values, lengths, holds = (np.concatenate(x) for x in ((value, values), (length, lengths), (full, holds)))
+            done = len(values) - int(inside[data[-1]] and at + SLICE_BYTES < len(self.data))
+            value, length, full = values[done:], lengths[done:], holds[done:]
+            yield _finished(values[:done], lengths[:done])[holds[:done]]
 
     def sums(self, per_byte: np.ndarray) -> np.ndarray:
         """Sum of a value per byte over each text."""
@@ -109,16 +117,23 @@ class Slice:
 
     def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words, and bounds of the texts in them; a long text is read in parts."""
-        found, counts = [], np.zeros(len(self), np.int64)
-        for part in self.parts(~_SPACE):
-            words = part.words()
-            found.append(words.hashes())
-            counts += np.diff(words.bounds())
-        return np.concatenate(found), np.concatenate(([0], np.cumsum(counts)))
+        if self.long():
+            found = np.concatenate(list(self.long_runs(~_SPACE, ~_SPACE)))
+            return found, np.array([0, len(found)])
+        words = self.words()
+        return words.hashes(), words.bounds()
+
+    def long(self) -> bool:
+        """Whether this is a single text too long for arrays with several numbers a byte."""
+        return len(self) == 1 and len(self.data) > 2 * SLICE_BYTES
+
+    def long_line_hashes(self) -> np.ndarray:
+        """Hashes of one long text's lines that hold a word."""
+        return np.concatenate(list(self.long_runs(_LINE, ~_SPACE)))
 
     def lines(self) -> Spans:
         """The lines (split at line feeds) that hold a word."""
-        found = self._spans(self.data != 10)
+        found = self._spans(_LINE[self.data])
         solid = np.concatenate(([0], np.cumsum(~_SPACE[self.data])))
         return found.where(solid[found.ends] > solid[found.starts])
 
@@ -148,14 +163,17 @@ class Spans:
         """Text i has the ranges ``bounds[i]`` to ``bounds[i + 1]``."""
         return np.searchsorted(self.starts, self.of.bounds)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each range's bytes."""
+    def values(self) -> np.ndarray:
+        """Each range's bytes as the digits of a number, the first one lowest."""
         data = self.of.data
         powers, inverses = _tables(len(data) + 1)
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=total[1:])
-        h = (total[self.ends] - total[self.starts]) * inverses[self.starts]
-        return mix(h + (self.ends - self.starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+        return (total[self.ends] - total[self.starts]) * inverses[self.starts]
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each range's bytes."""
+        return _finished(self.values(), self.ends - self.starts)
 
 
 def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[Slice]:
@@ -232,6 +250,10 @@ def letter_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     A-Z and a-z are alike. A text's runs may come in several parts.
     """
     for texts in slices(column):
-        for part in texts.parts(_LETTER):
-            runs = part.lower()._spans(_LETTER[part.data])
-            yield part.first + owners(runs.bounds()), runs.hashes()
+        texts = texts.lower()
+        if texts.long():
+            for hashes in texts.long_runs(_LETTER, _LETTER):
+                yield np.full(len(hashes), texts.first), hashes
+        else:
+            runs = texts._spans(_LETTER[texts.data])
+            yield texts.first + owners(runs.bounds()), runs.hashes()
