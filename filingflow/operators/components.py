@@ -5,8 +5,9 @@ itself; each round a key takes the least label of its nodes, each node the
 least label of its keys, and each label is then replaced by its own label
 (which halves chains). Every step is a join or a grouped ``min`` with partial
 aggregation, so a key shared by a third of all nodes is reduced map-side
-before it is shuffled. Each round is stored in the shared folder, and
-only the number of changed labels reaches the driver.
+before it is shuffled. Labels are replaced by a broadcast while few have to be, so
+that the nodes of a giant component don't meet in one task. Each round is stored in
+the shared folder; only counts reach the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingflow.operators.joins import broadcast_if_small
 from filingflow.sources.tables import stored
 
 
@@ -29,14 +31,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:  # labels only ever decrease
         key_label = (edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl")))
         node_label = (edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("nl")))
-        stepped = (labels.join(node_label, "node", "left")
-                         .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jump = stepped.select(F.col("node").alias("__n"), F.col("label").alias("__l"))
-        jumped = (stepped.join(jump, stepped["label"] == jump["__n"], "left")
-                         .select("node", F.least("label", F.coalesce("__l", "label")).alias("label")))
-        jumped = stored(jumped, "component-labels")
-        changed = (jumped.join(labels.select("node", F.col("label").alias("__old")), "node")
-                         .where(F.col("label") != F.col("__old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+        stepped = stored(labels.join(node_label, "node", "left")
+                               .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"),
+                                       F.col("label").alias("old")), "component-labels")
+        if stepped.where("label != old").isEmpty():
+            return stepped.select("node", F.col("label").alias("component"))
+        # Labels whose own node has a lesser one. The label of a giant component soon has none, and then isn't here.
+        moves = stored(stepped.select("label").distinct()
+                              .join(stepped.select(F.col("node").alias("label"), F.col("label").alias("to")), "label")
+                              .where("to != label"), "component-moves")
+        labels = (stepped.join(broadcast_if_small(moves), "label", "left")
+                         .select("node", F.coalesce("to", "label").alias("label")))
