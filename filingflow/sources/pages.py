@@ -159,8 +159,10 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
 
     ``gap_after`` is the first offset after which a page is missing: the next
     good offset is more than a page further on, or the page is full and none
-    follows. The window runs over page metadata only, one row per page.
+    follows. The window runs over page metadata only, one row per page. A fetch
+    without any good page has 0 pages and isn't complete.
     """
+    asked = pages.where(F.col("select_clause").isNull()).select("fetch_id", "resource").distinct()
     chosen = good_responses(pages.where(F.col("select_clause").isNull())).select(
         "fetch_id", "resource", "page_offset", "page_limit", "run_no",
         record_count(F.col("body")).alias("n"))
@@ -179,8 +181,10 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
     )
     complete = ((F.col("min_offset") == 0) & F.col("gap_after").isNull()
                 & (F.col("last.n") < F.col("last.page_limit")))
-    return agg.select("fetch_id", "resource", "pages", "max_offset", "gap_after", "runs",
-                      F.coalesce(complete, F.lit(False)).alias("complete"))
+    cond = [asked[k].eqNullSafe(agg[k]) for k in ("fetch_id", "resource")]
+    return asked.join(agg, cond, "left").select(
+        asked["fetch_id"], asked["resource"], F.coalesce("pages", F.lit(0)).cast("long").alias("pages"), "max_offset", "gap_after",
+        F.coalesce("runs", F.lit(0)).alias("runs"), F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
 def retry_audit(pages: DataFrame) -> DataFrame:

@@ -75,8 +75,10 @@ g AS (SELECT fetch_id, resource, COUNT(*)::BIGINT AS pages, max(page_offset) AS
              COUNT(DISTINCT run_no)::INTEGER AS runs,
              arg_max(n < page_limit, page_offset) AS last_short
       FROM p GROUP BY 1, 2)
-SELECT fetch_id, resource, pages, max_offset, gap_after, runs,
-       COALESCE(min_offset = 0 AND gap_after IS NULL AND last_short, false) AS complete FROM g"""
+SELECT a.fetch_id, a.resource, COALESCE(pages, 0)::BIGINT AS pages, max_offset, gap_after, COALESCE(runs, 0)::INTEGER AS runs,
+       COALESCE(min_offset = 0 AND gap_after IS NULL AND last_short, false) AS complete
+FROM (SELECT DISTINCT fetch_id, resource FROM api_pages WHERE select_clause IS NULL) a
+LEFT JOIN g ON g.fetch_id IS NOT DISTINCT FROM a.fetch_id AND g.resource IS NOT DISTINCT FROM a.resource"""
 
 RETRY_AUDIT_SQL = """
 SELECT fetch_id, run_no, resource, select_clause, page_offset,

@@ -37,6 +37,9 @@ def _pages(spark):
         _page(11, 3, 2, "services_requested", 4, 2, 200, "[]"),
         # A bare object body is one record.
         _page(12, 4, 1, "basic_info", 0, 1, 200, json.dumps({":id": "z", "application_number": "Z"})),
+        # Fetch 5: no attempt succeeded.
+        _page(13, 5, 1, "basic_info", 0, 1, 503, "busy"),
+        _page(14, 5, 1, "basic_info", 0, 2, 429, "{}"),
     ]
     return spark.createDataFrame(rows, API_PAGES_SCHEMA)
 
@@ -55,6 +58,7 @@ def test_completeness_gaps_and_runs(spark):
     assert (got[1]["pages"], got[1]["gap_after"], got[1]["complete"], got[1]["runs"]) == (3, None, True, 1)
     assert got[2]["gap_after"] == 0 and not got[2]["complete"]
     assert got[3]["runs"] == 2 and got[3]["complete"] and got[3]["max_offset"] == 4
+    assert tuple(got[5]) == (5, "basic_info", 0, None, None, 0, False)
 
 
 def test_decoding_uses_the_rerun_page(spark):
