@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingflow.plans import (
-    analyses, backtest, changes, demand, estimates, intake, layers, learned, loads, models, quality, reports, standard,
+    analyses, backtest, changes, demand, drift, estimates, intake, layers, learned, lineage, loads, models, quality, reports, snapshots,
+    standard,
 )
 from filingflow.plans import refresh as refresh_plan
 from filingflow.schemas import (
-    BASIC_LOAD_COLUMNS, BASIC_RESOURCE, RAW_BASIC_SCHEMA, RAW_SERVICES_SCHEMA, REPORT_COLUMNS,
+    BASIC_COLUMNS, BASIC_LOAD_COLUMNS, BASIC_RESOURCE, RAW_BASIC_SCHEMA, RAW_SERVICES_SCHEMA, REPORT_COLUMNS,
     SERVICE_COLUMNS, SERVICES_RESOURCE,
 )
 from filingflow.sources import incremental, paged_api, recorded
@@ -296,6 +297,25 @@ def load_basic_replace_years(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.replace_years(spark, b_path, basic, BASIC_LOAD_COLUMNS)
 
 
+def application_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each application staged after the year-replacing load, with the API response that delivered it; stored as a table."""
+    path = new_run_dir(spark, "raw_basic_with_origin")
+    loads.store_table(spark, read_raw_basic(spark, base_dir), path, lineage.READ)
+    landed = _landed(spark, base_dir)
+    batch = intake.year_floor_filter(api.decode_records(landed, BASIC_RESOURCE))
+    loaded = loads.replace_years(spark, path, batch, lineage.READ)
+    return stored(lineage.application_lineage(loaded, landed), "application_lineage")
+
+
+def batch_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the landed batch's values differ from the stored tables', per column."""
+    basic, services = (stored(batch, "landed_batch") for batch in _decoded(spark, base_dir))
+    found = [drift.column_drift(*t).select(F.lit(name).alias("table_name"), "*") for name, t in (
+        ("raw_basic", (read_raw_basic(spark, base_dir), basic, BASIC_COLUMNS)),
+        ("raw_services", (read_raw_services(spark, base_dir), services, SERVICE_COLUMNS)))]
+    return found[0].unionByName(found[1])
+
+
 def load_services_replace_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload raw line items, replacing exactly the batch's funding years."""
     s_path, _ = _stored_services(spark, base_dir)
@@ -409,6 +429,16 @@ def source_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.record_changes(before, after, ["source_id", "resource", "row_id"])
 
 
+def snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every recorded state of each API in one stored history, unchanged records once."""
+    path = new_run_dir(spark, "snapshots") + "/history"
+    records = stored(source_paged_scan(spark, base_dir), "api-records")
+    apis = recorded.recorded_apis(read_table(spark, base_dir, "api_recorded"))
+    for run_no in sorted({run for _, run, _ in apis}):
+        snapshots.add_snapshot(spark, path, records.where(F.col("run_no") == run_no), [source for source, run, _ in apis if run == run_no], run_no)
+    return snapshots.record_history(spark, path)
+
+
 def _clean_tables(spark: SparkSession, base_dir: str, root: str) -> tuple[str, str]:
     """The clean pair of raw tables, stored by year in a fresh folder."""
     for name, schema, columns in (("clean_basic", RAW_BASIC_SCHEMA, BASIC_LOAD_COLUMNS), ("clean_services", RAW_SERVICES_SCHEMA, SERVICE_COLUMNS)):
@@ -465,6 +495,16 @@ def recipient_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.recipient_entities(*_layers(spark, base_dir))
 
 
+def requested_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantities requested per year and unit, with subtotals by service type, function and manufacturer."""
+    return demand.requested_quantities(*_layers(spark, base_dir))
+
+
+def service_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kinds of equipment and service that applications often request together."""
+    return demand.service_bundles(*_layers(spark, base_dir))
+
+
 def standardised_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged applications with clean, typed names, states, ZIP codes, coordinates and times."""
     return standard.standardised_applications(models.stg_basic(read_raw_basic(spark, base_dir), standard.READ))

@@ -13,12 +13,8 @@ def _fields(record_json: str) -> Column:
     return F.map_filter(text, lambda _, value: value.isNotNull() & (value != "null"))
 
 
-def record_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
-    """Records that were added, removed or changed between two fetches.
-
-    Both have ``keys``, unique together, and ``application_number`` and ``record_json``. Values are compared as parsed
-    JSON: text exactly, objects in any order of keys, a missing field like null. Returns ``keys``, ``application_number`` (the
-    later one, if any), ``change`` and, for changed records, ``changed_fields`` in byte order.
+def compare_records(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """Records that differ between two states: ``keys``, both sides as structs, ``change`` and the names of the fields that ``differ``.
 
     Only records whose text differs at all are parsed.
     """
@@ -29,6 +25,16 @@ def record_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> Data
     names = F.array_union(F.map_keys("old"), F.map_keys("new"))
     differ = F.array_sort(F.filter(names, lambda k: ~F.element_at("old", k).eqNullSafe(F.element_at("new", k))))
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(F.size(differ) > 0, "changed")
-    return (both.withColumn("change", change).where("change is not null")
-            .select(*keys, F.when(F.col("after").isNull(), F.col("before.application_number")).otherwise(F.col("after.application_number")).alias("application_number"),
-                    "change", F.when(F.col("change") == "changed", differ).alias("changed_fields")))
+    return both.select(*keys, "before", "after", change.alias("change"), differ.alias("differ")).where("change is not null")
+
+
+def record_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """Records that were added, removed or changed between two fetches.
+
+    Both have ``keys``, unique together, and ``application_number`` and ``record_json``. Values are compared as parsed
+    JSON: text exactly, objects in any order of keys, a missing field like null. Returns ``keys``, ``application_number`` (the
+    later one, if any), ``change`` and, for changed records, ``changed_fields`` in byte order.
+    """
+    number = F.when(F.col("after").isNull(), F.col("before.application_number")).otherwise(F.col("after.application_number"))
+    return compare_records(before, after, keys).select(
+        *keys, number.alias("application_number"), "change", F.when(F.col("change") == "changed", F.col("differ")).alias("changed_fields"))

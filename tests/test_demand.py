@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
-from filingflow.plans import backtest, demand, standard
+from filingflow import jobs
+from filingflow.plans import backtest, demand, demand_sql, standard
+from tests.compare import assert_same_bag, duck_rows, spark_rows
+from tests.conftest import data_dir, duck
 
 
 def test_bidding_calendar_counts_every_open_day(spark):
@@ -67,3 +71,43 @@ def test_ranking_quality_counts_ties_half(spark):
         lift = sum(a for *_, a in top) / 8 / (len(hits) / 73) if hits else None
         assert (found[year]["applications"], found[year]["amended"]) == (73, len(hits))
         assert found[year]["auc"] == (auc if auc is None else pytest.approx(auc)) and found[year]["lift_top_decile"] == (lift if lift is None else pytest.approx(lift))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_requested_quantities_match_reference(spark, folder):
+    base = data_dir(folder)
+    found = spark_rows(jobs.requested_quantities(spark, base))
+    assert_same_bag(found, duck_rows(duck(base), demand_sql.REQUESTED_QUANTITIES_SQL), "requested_quantities")
+
+
+def test_quantities_of_missing_values_are_groups_of_their_own(spark):
+    staged = spark.createDataFrame([("1", 2024, None)], "application_number string, funding_year int, form_version string")
+    lines = [("Each", "A", None, " ACME ", "999999999999999999"), ("Each", "A", None, "acme", " 1 "), ("Each", None, "F", " ", "1.5"), ("Each", None, "F", None, None), (None, "A", "F", "x", "1234567890123456789")]
+    table = spark.createDataFrame([("1", 2024, None, *r) for r in lines], "application_number string, funding_year int, form_version string, unit string, service_type string, function string, manufacturer string, quantity string")
+    found = {tuple(r)[1:6]: (r["line_items"], int(r["quantity"]), r["unquantified"]) for r in demand.requested_quantities(staged, table).collect()}
+    big = (2, 10**18, 0)
+    assert found == {
+        ("Each", 0, None, None, None): (4, 10**18, 2), (None, 0, None, None, None): (1, 0, 1),
+        ("Each", 1, "A", None, None): big, ("Each", 1, None, None, None): (2, 0, 2), (None, 1, "A", None, None): (1, 0, 1),
+        ("Each", 2, "A", None, None): big, ("Each", 2, None, "F", None): (2, 0, 2), (None, 2, "A", "F", None): (1, 0, 1),
+        ("Each", 3, "A", None, "acme"): big, ("Each", 3, None, "F", None): (2, 0, 2), (None, 3, "A", "F", "x"): (1, 0, 1)}
+
+
+@pytest.mark.parametrize("applications", [0, 1, 140])
+def test_bundles_equal_all_combinations_counted(spark, applications):
+    pick, names = random.Random(4), ["Cable", "Router", "Switch", "\u00c9cran", "cable", "Rack", ""]
+    baskets = {str(i): {n for k, n in enumerate(names) if pick.random() < 0.5 / (k + 1)} for i in range(applications)}
+    rows = [(i, 2024, "Current", n) for i, b in baskets.items() for n in [*b, *b, None]]
+    rows += [(i, 2024, "Original", "Fibre") for i in baskets] + [(None, 2024, "Current", "Fibre")]
+    staged = spark.createDataFrame([(i, 2024, "Current") for i in baskets], "application_number string, funding_year int, form_version string")
+    table = spark.createDataFrame(rows, "application_number string, funding_year int, form_version string, function string")
+    filled = [b for b in baskets.values() if b]
+    counts = Counter(c for b in filled for size in range(1, 8) for c in combinations(sorted(b, key=str.encode), size))
+    want = {c: (n, n / len(filled)) for c, n in counts.items() if len(c) > 1 and 20 * n >= len(filled)}
+    found = {tuple(r["functions"]): r for r in demand.service_bundles(staged, table).collect()}
+    assert {c: (r["applications"], r["share"]) for c, r in found.items()} == want
+    for c, r in found.items():
+        alone = 1.0
+        for name in c:
+            alone *= counts[name,] / len(filled)
+        assert r["lift"] == pytest.approx(r["share"] / alone)
