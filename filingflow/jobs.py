@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingflow.plans import (
-    analyses, backtest, changes, demand, drift, estimates, intake, layers, learned, lineage, loads, models, quality, reports, snapshots,
-    standard,
+    analyses, backtest, changes, demand, drift, estimates, intake, layers, learned, lineage, loads, models, partners, quality, reports,
+    snapshots, standard,
 )
 from filingflow.plans import refresh as refresh_plan
 from filingflow.schemas import (
@@ -505,6 +505,11 @@ def service_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.service_bundles(*_layers(spark, base_dir))
 
 
+def joint_purchase_partners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every applicant and service type, the five nearest others asking for the same that year."""
+    return partners.nearest_partners(partners.requests_by_applicant(*_layers(spark, base_dir)))
+
+
 def standardised_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged applications with clean, typed names, states, ZIP codes, coordinates and times."""
     return standard.standardised_applications(models.stg_basic(read_raw_basic(spark, base_dir), standard.READ))
