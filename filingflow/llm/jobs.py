@@ -11,7 +11,7 @@ from filingflow.llm import (
     collision_search, curve_shards, html_text, impact_grid, jaccard, language_id, mixing, packing, quality_model,
     quality_rules, vector_links,
 )
-from filingflow.llm.licenses import nearest_licence
+from filingflow.llm.licenses import scan_licences
 from filingflow.llm.words import bound_batches
 from filingflow.sources.tables import new_run_dir, read_table
 
@@ -125,7 +125,11 @@ def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence that each document's own text states. Documents have no paths, so none inherits one from a folder."""
+    """Licence of every document: the one that its text states, or else that of the nearest folder above it with a licence file.
+
+    A document lies in the folder of its source, under its id. One without a source inherits nothing.
+    """
     bound_batches(spark)
-    docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", nearest_licence(F.col("text")).alias("found")).select("doc_id", "found.licence", "found.score")
+    path = F.concat("source", F.lit("/"), F.col("doc_id").cast("string"))
+    docs = read_table(spark, folder, "documents").select("doc_id", path.alias("path"), "text")
+    return scan_licences(docs, key="doc_id").select("doc_id", "licence", "score", "origin")

@@ -19,6 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingflow.operators.joins import broadcast_if_small
+from filingflow.sources.tables import stored
+
 #: Names as they stand in notices, by licence. Words are written as ``_words`` gives them.
 NAMES: dict[str, list[str]] = {
     "MIT": ["mit license", "mit"], "ISC": ["isc license", "isc"], "Apache-2.0": ["apache license 2", "apache license", "apache 2"],
@@ -167,15 +170,15 @@ def scan_licences(files: DataFrame, path: str = "path", text: str = "text", key:
     notice; a file without a path inherits nothing.
     """
     parts = F.split("path", "/")
-    scanned = (files.select(F.col(f"`{key}`").alias("key"), F.col(f"`{path}`").alias("path"), nearest_licence(F.col(f"`{text}`")).alias("own"))
-               .withColumn("folder", F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/")).checkpoint())
+    scanned = stored(files.select(F.col(f"`{key}`").alias("key"), F.col(f"`{path}`").alias("path"), nearest_licence(F.col(f"`{text}`")).alias("own"))
+                     .withColumn("folder", F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/")), "scanned-licences")
     granted = (scanned.where(F.element_at(parts, -1).rlike(LICENCE_FILES) & F.col("own.licence").isNotNull())
                .groupBy(F.col("folder").alias("above")).agg(F.min_by("own", "path").alias("given")))
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
     folders = (scanned.where("folder is not null").select("folder").distinct().withColumn("above", F.explode(F.array_distinct(above)))
                .join(granted, "above").groupBy("folder").agg(F.max_by("given", F.length("above")).alias("given")))
-    out = scanned.join(folders, "folder", "left")
+    out = scanned.join(broadcast_if_small(stored(folders, "licensed-folders")), "folder", "left")
     own = F.col("own.licence").isNotNull()
     chosen = F.when(own, F.col("own")).otherwise(F.col("given"))
     return out.select(F.col("key").alias(key) if key != "path" else F.col("path"), *(["path"] if key != "path" else []), chosen["licence"].alias("licence"),

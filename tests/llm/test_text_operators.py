@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from filingflow.llm import html_text, jobs, language_id, licenses, packing, quality_model, quality_rules, words
 from filingflow.llm.words import shingle_sets, slices
+from filingflow.sources.tables import new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 ODD = [None, "", " \n\t ", "a", "É ß 中文", "one two\nthree\x0bfour  five", "x" * 5000, "12 34 ###", "w " * 30_000]
@@ -153,6 +154,16 @@ def test_licences_by_notice_and_nearest_directory(spark):
                    "a/b/c/y.py": ("Apache-2.0", "directory"), "z.py": (None, None), "a/own.py": ("CC-BY-NC-4.0", "notice"), None: (None, None)}
 
 
+def test_documents_inherit_the_licence_file_of_their_source(spark):
+    rows = [("LICENSE", "tool", "Released under the MIT License."), ("1", "tool", "code"), ("2", "tool/part", None), ("3", "tool", "Licensed under CC BY-NC 4.0."),
+            ("4", "other", "code"), ("5", None, "code")]
+    root = new_run_dir(spark, "made-up-documents")
+    spark.createDataFrame(rows, "doc_id string, source string, text string").write.parquet(f"{root}/documents.parquet")
+    got = {r["doc_id"]: (r["licence"], r["origin"]) for r in jobs.document_licences(spark, root).collect()}
+    assert got == {"LICENSE": ("MIT", "notice"), "1": ("MIT", "directory"), "2": ("MIT", "directory"), "3": ("CC-BY-NC-4.0", "notice"),
+                   "4": (None, None), "5": (None, None)}
+
+
 GNU_HEADER = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
 # the Free Software Foundation, either version {} of the License, or
