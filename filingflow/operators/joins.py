@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingflow.sources.tables import stored
+
+#: Rows of one key that a join may bring together in one task.
+ROWS_PER_KEY = 100_000
+
 
 def broadcast_if_small(df: DataFrame, most: int = 500_000) -> DataFrame:
     """Mark ``df`` for a broadcast if it has at most ``most`` rows, so that the other side of a join stays in place.
@@ -30,6 +35,26 @@ def count_children(child: DataFrame, keys: Sequence[str], name: str = "n",
     return child.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def join_many(many: DataFrame, one: DataFrame, on: Sequence[tuple[str, str]], cond: Sequence[Column], how: str,
+              out: Sequence[Column]) -> DataFrame:
+    """``many.join(one, cond, how).select(out)``, where a key may have any number of rows in ``many`` but has few in ``one``.
+
+    ``on`` pairs columns of both sides that ``cond`` compares. Rows of a key with more than ``ROWS_PER_KEY``
+    of them, NULL too, stay where they are, and the key's rows in ``one`` are broadcast to them. The rest is joined as usual.
+    """
+    keys = [f"__k{i}" for i in range(len(on))]
+    counts = many.groupBy(*[many[pair[0]].alias(k) for pair, k in zip(on, keys)]).agg(F.count(F.lit(1)).alias("rows"))
+    frequent = stored(counts.where(F.col("rows") > ROWS_PER_KEY).select(*keys), "frequent-keys")
+    if frequent.isEmpty():
+        return many.join(one, list(cond), how).select(*out)
+
+    def part(df: DataFrame, side: int, kind: str) -> DataFrame:
+        return df.join(F.broadcast(frequent), [df[pair[side]].eqNullSafe(frequent[k]) for pair, k in zip(on, keys)], kind)
+
+    often = part(many, 0, "left_semi").join(F.broadcast(part(one, 1, "left_semi")), list(cond), how).select(*out)
+    return often.union(part(many, 0, "left_anti").join(one, list(cond), how).select(*out))
+
+
 def attach_children(parent: DataFrame, child: DataFrame, keys: Sequence[str],
                     parent_cols: Sequence[str], child_cols: Sequence[str],
                     null_safe: Sequence[str] = ()) -> DataFrame:
@@ -39,18 +64,15 @@ def attach_children(parent: DataFrame, child: DataFrame, keys: Sequence[str],
     NULL. Output: one row per matching (parent, child) pair plus one row per
     parent without a match, child columns NULL.
 
-    The outer join is split into an inner join and an anti join. Adaptive
-    execution can split a skewed key of an inner join on either side, while
-    a left outer join can only split its preserved (parent) side, and here the
-    skew is on the child side. The anti join reads distinct child keys, which
-    the partial aggregate collapses before the shuffle.
+    The outer join is split into an inner join and an anti join. In the inner
+    join the children of a very frequent key don't meet in one task. The anti
+    join reads distinct child keys, which the partial aggregate collapses before the shuffle.
     """
     extra = list(null_safe)
     p = parent.select(*parent_cols)
     c = child.select(*keys, *[F.col(x).alias(f"__c_{x}") for x in extra], *child_cols)
     cond = [p[k] == c[k] for k in keys] + [p[x].eqNullSafe(c[f"__c_{x}"]) for x in extra]
-    matched = p.join(c, cond, "inner").select(*[p[x] for x in parent_cols],
-                                              *[c[x] for x in child_cols])
+    matched = join_many(c, p, [(k, k) for k in keys], cond, "inner", [*[p[x] for x in parent_cols], *[c[x] for x in child_cols]])
     ck = distinct_keys(child.select(*keys, *extra), [*keys, *extra])
     ck = ck.select(*keys, *[F.col(x).alias(f"__c_{x}") for x in extra])
     cond2 = [p[k] == ck[k] for k in keys] + [p[x].eqNullSafe(ck[f"__c_{x}"]) for x in extra]
