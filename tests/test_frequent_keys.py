@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from filingflow.operators import joins
-from filingflow.plans import models
+from filingflow.plans import layers, models
+from filingflow.sources.tables import new_run_dir
 from tests.rows import basic_rows, line_rows
 
 YEAR = "2025"
@@ -27,3 +28,8 @@ def _counts(df, *columns):
 def test_lines_of_a_frequent_number_are_attached(tables):
     mart = models.mart(models.stg_basic(tables[0]), models.stg_services(tables[1]))
     assert _counts(mart, "application_number", "service_type") == {("1", "Cable"): 5, ("2", "Cable"): 2, ("3", "Cable"): 1, ("4", None): 1}
+
+
+def test_layers_hold_the_lines_of_a_frequent_number(spark, tables):
+    rows = layers.materialize_layers(spark, *tables, layers.LayerPaths(new_run_dir(spark, "layers"))).collect()
+    assert {r["layer"]: r["rows"] for r in rows} == {"stg_basic": 4, "stg_services": 19, "mart": 9}
