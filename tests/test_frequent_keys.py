@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from filingflow.operators import joins
-from filingflow.plans import layers, models
+from filingflow.plans import analyses, layers, loads, models
+from filingflow.schemas import SERVICE_COLUMNS
 from filingflow.sources.tables import new_run_dir
 from tests.rows import basic_rows, line_rows
 
@@ -25,6 +26,11 @@ def _counts(df, *columns):
     return {tuple(r[:-1]): r[-1] for r in df.groupBy(*columns).count().collect()}
 
 
+def _exchanged_by(df, column):
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in text.splitlines() if "hashpartitioning" in line and column in line]
+
+
 def test_lines_of_a_frequent_number_are_attached(tables):
     mart = models.mart(models.stg_basic(tables[0]), models.stg_services(tables[1]))
     assert _counts(mart, "application_number", "service_type") == {("1", "Cable"): 5, ("2", "Cable"): 2, ("3", "Cable"): 1, ("4", None): 1}
@@ -33,3 +39,23 @@ def test_lines_of_a_frequent_number_are_attached(tables):
 def test_layers_hold_the_lines_of_a_frequent_number(spark, tables):
     rows = layers.materialize_layers(spark, *tables, layers.LayerPaths(new_run_dir(spark, "layers"))).collect()
     assert {r["layer"]: r["rows"] for r in rows} == {"stg_basic": 4, "stg_services": 19, "mart": 9}
+
+
+def test_orphans_of_a_frequent_number_keep_their_reason(tables):
+    orphans = analyses.orphan_lines(models.stg_basic(tables[0]), models.stg_services(tables[1]))
+    assert _counts(orphans, "application_number", "reason") == {("9", "unknown_application"): 6, ("8", "unknown_application"): 1, (None, "missing_key"): 4}
+
+
+def test_merge_replaces_a_frequent_version_and_does_not_deal_rows_by_year(spark, tables):
+    path = new_run_dir(spark, "lines")
+    loads.store_table(spark, tables[1], path, SERVICE_COLUMNS)
+    new = line_rows(spark, [("9", YEAR, "Original", "Category 2", "Switch"), ("2", YEAR, "Current", "Category 2", "Switch")])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not _exchanged_by(loads.rows_of_same_years(spark, path, SERVICE_COLUMNS, new), "year_partition")
+        merged = loads.upsert_versions(spark, path, new, SERVICE_COLUMNS, one_per_key=False)
+        assert _counts(merged, "application_number", "service_type") == {
+            ("1", "Cable"): 5, ("2", "Cable"): 2, ("2", "Switch"): 1, ("3", "Cable"): 1, ("9", "Switch"): 1, ("8", "Cable"): 1, (None, "Cable"): 4}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
