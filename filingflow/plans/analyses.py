@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from filingflow.functions.ratios import rounded_pct
 from filingflow.functions.text import canonical_text, trim_ws
 from filingflow.operators.dedup import keep_first_per_key
-from filingflow.operators.joins import count_children, distinct_keys
+from filingflow.operators.joins import count_children, distinct_keys, join_many
 from filingflow.operators.quantiles import kth_values
 from filingflow.operators.sequences import with_neighbours
 from filingflow.operators.shares import with_share_within
@@ -47,7 +47,8 @@ def orphan_lines(stg_b: DataFrame, stg_s: DataFrame) -> DataFrame:
     """
     apps = stg_b.select(F.col("application_number").alias("__an"),
                         F.col("funding_year").alias("__ay"))
-    j = stg_s.join(apps, stg_s["application_number"] == apps["__an"], "left")
+    j = join_many(stg_s, apps, [("application_number", "__an")], [stg_s["application_number"] == apps["__an"]], "left",
+                  [*[stg_s[c] for c in SERVICE_COLUMNS], apps["__an"], apps["__ay"]])
     matched = F.coalesce(F.col("__ay") == F.col("funding_year"), F.lit(False))
     reason = (F.when(F.col("application_number").isNull() | F.col("funding_year").isNull(),
                      F.lit("missing_key"))
