@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 def test_list_and_run(spark, capsys):
     assert main(["list"]) == 0
     names = capsys.readouterr().out.split()
-    assert "volume_by_year" in names and "stream_ingest_pages" in names and len(names) == 79
+    assert "volume_by_year" in names and "stream_ingest_pages" in names and len(names) == 95
     out = new_run_dir(spark, "cli") + "/top_states"
     assert main(["run", "top_states", "--tables", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
