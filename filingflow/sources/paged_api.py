@@ -17,6 +17,8 @@ other HTTP errors fail at once, and running out of attempts fails the task.
 With ``after_id`` only records of a greater ``:id`` are read. The API need not filter:
 ids ascend, so the first page that holds such a record is found by bisection, wherever
 withdrawn records have moved it. ``max_pages`` bounds how many pages from there are read.
+Several APIs are read at once with ``apis``, a JSON list with the options of each, which come
+before the common ones. Each row then also has the ``base_url`` it came from.
 An API token, when needed, is read on the executor from the environment
 variable named by ``token_env``, so it never appears in a plan.
 """
@@ -223,6 +225,32 @@ class PagedApiReader(DataSourceReader):
             page += partition.step
 
 
+@dataclass
+class ApiPages(InputPartition):
+    """Page ranges, each with the place of its API in the list."""
+
+    ranges: list[tuple[int, PageRange]]
+
+
+class ManyApisReader(DataSourceReader):
+    """Several APIs as one source: their pages dealt to a number of tasks that doesn't grow with the APIs."""
+
+    def __init__(self, options: dict):
+        self.readers = [PagedApiReader({**options, **api}) for api in json.loads(options["apis"])]
+
+    def partitions(self):
+        ranges = [(i, r) for i, reader in enumerate(self.readers) for r in reader.partitions()]
+        if not ranges:
+            return []
+        tasks = min(len(ranges), 4 * self.readers[0].partitions_wanted)
+        return [ApiPages(ranges[i * len(ranges) // tasks : (i + 1) * len(ranges) // tasks]) for i in range(tasks)]
+
+    def read(self, partition: ApiPages | None):
+        for i, pages in partition.ranges if partition else ():
+            for row in self.readers[i].read(pages):
+                yield (*row, self.readers[i].base_url)
+
+
 @dataclass
 class IdRangePages(InputPartition):
     """Pages ``first..last`` (``last`` None: until a short page) of the records with
@@ -316,10 +344,10 @@ class PagedApiDataSource(DataSource):
         return "paged_api"
 
     def schema(self) -> str:
-        return "resource string, page_offset bigint, record_json string"
+        return "resource string, page_offset bigint, record_json string" + (", base_url string" if "apis" in self.options else "")
 
     def reader(self, schema):
-        return PagedApiReader(self.options)
+        return (ManyApisReader if "apis" in self.options else PagedApiReader)(self.options)
 
     def streamReader(self, schema):
         return PagedApiStreamReader(self.options)

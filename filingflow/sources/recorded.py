@@ -1,6 +1,6 @@
 """Recorded answers of the paged API, served to the ``paged_api`` source without a network.
 
-Answers are first stored in the shared folder, one sub-folder for each request. The
+Answers are first stored in the shared folder, one sub-folder for the pages of up to 10,000 records. The
 transport then runs wherever the source does, on Spark's driver and executors, and gives
 every request its recorded attempts in order, failures included. So a read replays the
 paging and the retries of the fetch that was recorded. A task that runs again starts with the first attempt.
@@ -9,7 +9,9 @@ paging and the retries of the fetch that was recorded. A task that runs again st
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+import json
+from collections import Counter, defaultdict
+from functools import lru_cache
 
 import pyarrow.parquet as pq
 from pyarrow import fs
@@ -24,34 +26,45 @@ EVERYTHING = "*"
 FIELDS = ["application_number", "funding_year", "form_version"]
 
 
-def _request(api: str, resource: str, select: str, offset: int) -> str:
-    return hashlib.md5(f"{api}/{resource}?{select}&{offset}".encode()).hexdigest()
+#: Offsets whose answers are stored and read together.
+BLOCK = 10_000
 
 
 def store_responses(responses: DataFrame) -> str:
     """Store recorded responses by request, and return their folder."""
     root = new_run_dir(responses.sparkSession, "recorded-responses")
-    request = F.md5(F.format_string("%d-%d/%s?%s&%d", "source_id", "run_no", "resource", "select_clause", "page_offset").cast("binary"))
-    (responses.select("attempt", "http_status", "body", request.alias("request"))
-     .repartition("request").write.mode("overwrite").partitionBy("request").parquet(root))
+    block = F.md5(F.format_string("%d-%d/%s?%s&%d", "source_id", "run_no", "resource", "select_clause", F.expr(f"page_offset div {BLOCK}")).cast("binary"))
+    (responses.select("page_offset", "attempt", "http_status", "body", block.alias("block"))
+     .repartition("block").write.mode("overwrite").partitionBy("block").parquet(root))
     return root
 
 
+@lru_cache(maxsize=4)
+def _answers(root: str, block: str) -> dict[int, list[dict]]:
+    """Recorded attempts in order by offset; none for a block that was not recorded."""
+    files, folder = fs.FileSystem.from_uri(root) if ":" in root else (fs.LocalFileSystem(), root)
+    path = f"{folder}/block={block}"
+    found = defaultdict(list)
+    if files.get_file_info(path).type != fs.FileType.NotFound:
+        rows = pq.read_table(path, filesystem=files, columns=["page_offset", "attempt", "http_status", "body"], partitioning=None).to_pylist()
+        for row in sorted(rows, key=lambda r: r["attempt"]):
+            found[row["page_offset"]].append(row)
+    return dict(found)
+
+
 def transport(root: str):
     """Answers requests from the responses stored in ``root``; a page that was not recorded holds no records."""
-    files, folder = fs.FileSystem.from_uri(root) if ":" in root else (fs.LocalFileSystem(), root)
     asked: Counter = Counter()
 
     def answer(url: str, params: dict, headers: dict, timeout: float) -> tuple[int, str]:
         api, name = url.rsplit("/", 2)[-2:]
-        request = _request(api, name.removesuffix(".json"), params.get("$select", EVERYTHING), int(params.get("$offset", 0)))
-        path = f"{folder}/request={request}"
-        if files.get_file_info(path).type == fs.FileType.NotFound:
+        offset = int(params.get("$offset", 0))
+        request = f"{api}/{name.removesuffix('.json')}?{params.get('$select', EVERYTHING)}&"
+        attempts = _answers(root, hashlib.md5(f"{request}{offset // BLOCK}".encode()).hexdigest()).get(offset)
+        if not attempts:
             return 200, "[]"
-        attempts = sorted(pq.read_table(path, filesystem=files, columns=["attempt", "http_status", "body"], partitioning=None).to_pylist(),
-                          key=lambda r: r["attempt"])
-        found = attempts[min(asked[request], len(attempts) - 1)]
-        asked[request] += 1
+        found = attempts[min(asked[request, offset], len(attempts) - 1)]
+        asked[request, offset] += 1
         return found["http_status"], found["body"]
 
     return answer
@@ -77,6 +90,15 @@ def read_recorded(spark: SparkSession, root: str, source_id: int, run_no: int, s
     return spark.read.format("paged_api").options(**options).load()
 
 
+def read_all(spark: SparkSession, root: str, apis: list[tuple[int, int, int]], resources: tuple[str, ...], **options) -> DataFrame:
+    """Records of all ``apis``, as :func:`recorded_apis` gives them, in one read: ``source_id``, ``run_no``, ``resource`` and ``record_json``."""
+    each = [{"base_url": f"recorded/{source_id}-{run_no}", "resource": resource, "page_size": size}
+            for source_id, run_no, size in apis for resource in resources]
+    found = read_recorded(spark, root, 0, 0, 0, "", apis=json.dumps(each), **options)
+    place = [F.regexp_extract("base_url", r"(-?\d+)-(\d+)$", i) for i in (1, 2)]
+    return found.select(place[0].cast("bigint").alias("source_id"), place[1].cast("int").alias("run_no"), "resource", "record_json")
+
+
 def with_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     """``keep``, the resource, ``row_id``, the fields that identify an application version, as sent, and the whole record as JSON."""
     kind = ", ".join(f"`{c}` string" for c in [ROW_ID_FIELD, *FIELDS])

@@ -48,6 +48,12 @@ def test_scan_replays_failures_and_reads_every_record_once(spark):
     assert all(json.loads(r["record_json"])["place"] == {"b": int(r["application_number"])} for r in rows)
 
 
+def test_scan_reads_all_apis_as_one_source(spark):
+    scan = jobs.source_paged_scan(spark, _folder(spark, [r for run in (1, 2, 3) for r in _responses([_record(run)], run)]))
+    assert scan._jdf.queryExecution().executedPlan().toString().count("BatchScan") == 1
+    assert sorted((r["source_id"], r["run_no"], r["row_id"]) for r in scan.collect()) == [(7, run, f"row-00{run}") for run in (1, 2, 3)]
+
+
 @pytest.mark.parametrize("failures", [[(404, "no")], [(503, "busy")] * 5])
 def test_scan_fails_without_a_good_answer(spark, failures):
     folder = _folder(spark, [r for r in _responses([_record(1)], failures={0: failures}) if r[6] <= 5])
