@@ -46,6 +46,16 @@ def test_nearest_in_dense_and_empty_areas_over_the_poles_and_the_date_line(spark
     assert partners.nearest_partners(spark.createDataFrame([], ASKED)).count() == 0
 
 
+def test_places_are_searched_in_pieces_and_few_are_sent_to_others(spark):
+    pick = random.Random(7)
+    rows = [(2024, "Cable", f"b{i}", round(pick.uniform(30, 45), 4), round(pick.uniform(-120, -80), 4)) for i in range(900)]
+    rows += [(2024, "Cable", f"same{i}", *rows[i // 20][3:]) for i in range(100)]  # five buildings
+    asked = spark.createDataFrame(rows, ASKED)
+    _same_as_all_pairs(rows, partners.nearest_partners(asked, size=30).collect())
+    many = spark.range(20_000).selectExpr("2024 as funding_year", "'Cable' as service_type", "string(id) as ben", "30 + 15 * rand(1) as latitude", "-120 + 40 * rand(2) as longitude")
+    assert partners.searches_elsewhere(partners.searched_places(many, 5)).count() < 20_000
+
+
 def test_job_on_given_tables(spark, sf0001):
     layers = models.stg_basic(read_raw_basic(spark, sf0001)), models.stg_services(read_raw_services(spark, sf0001))
     asked = [tuple(r) for r in partners.requests_by_applicant(*layers).collect()]
