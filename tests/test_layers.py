@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from filingflow import jobs
@@ -12,7 +13,7 @@ from filingflow.plans import intake, layers, loads, loads_sql, models, models_sq
 from filingflow.plans import reports_sql
 from filingflow.plans.quality import QualityGateFailed
 from filingflow.schemas import BASIC_LOAD_COLUMNS, SERVICE_COLUMNS
-from filingflow.sources.tables import list_partitions, new_run_dir, read_partitioned_text
+from filingflow.sources.tables import OPEN_FILES, list_partitions, new_run_dir, read_partitioned_text, write_partitioned
 from tests.compare import assert_same_bag, duck_rows, spark_rows
 from tests.conftest import data_dir, duck
 from tests.rows import basic_rows as _basic
@@ -166,3 +167,18 @@ def test_incremental_refresh_when_a_year_empties(spark):
     mart = sorted((r["application_number"], r["funding_year"], r["service_category"])
                   for r in layers.read_layer(spark, paths, "mart").collect())
     assert mart == [("A", 2025, None), ("B", 2025, None)]
+
+
+def test_partitions_are_written_without_sorting_first(spark, tmp_path):
+    """With files kept open for every partition, a task's memory doesn't grow with its rows."""
+    before = spark.conf.get(OPEN_FILES)
+
+    @F.udf("string")
+    def open_files(_):
+        return TaskContext.get().getLocalProperty(OPEN_FILES)
+
+    rows = spark.range(0, 1000, 1, 2).select(F.when(F.col("id") % 8 > 0, F.col("id") % 8).cast("int").alias("funding_year"), "id", open_files("id").alias("files"))
+    write_partitioned(rows, str(tmp_path / "table"))
+    back = spark.read.parquet(str(tmp_path / "table"))
+    assert back.agg(F.count("*"), F.sum("id"), F.count_distinct("funding_year"), F.min(F.col("files").cast("int"))).first()[:3] == (1000, 499500, 7)
+    assert back.where("cast(files as int) < 8 or files is null").isEmpty() and spark.conf.get(OPEN_FILES) == before
