@@ -10,46 +10,49 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingflow.sources.tables import path_exists
 
-#: Pages that are read before progress is stored.
+#: Pages of a series that are read before progress is stored.
 PAGES_AT_ONCE = 1000
 
-_MARKS = "batch int, mark string"
+_MARKS = "batch int, series string, mark string"
 
 
-def greatest_id(records: DataFrame) -> str | None:
-    """The mark that records reach: their greatest ``row_id``, in byte order."""
-    return records.agg(F.max("row_id")).first()[0]
-
-
-def stored_progress(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    """How many batches a fetch in ``root`` has finished, and the mark that it reached."""
+def stored_progress(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    """How many batches a fetch in ``root`` has finished, and the mark that each series of records reached."""
     path = f"{root}/marks"
     if not path_exists(spark, path):
-        return 0, None
-    last = spark.read.schema(_MARKS).parquet(path).orderBy(F.desc("batch")).first()
-    return (last["batch"] + 1, last["mark"]) if last else (0, None)
+        return 0, {}
+    last = spark.read.schema(_MARKS).parquet(path).groupBy("series").agg(F.max("batch").alias("batch"), F.max_by("mark", "batch").alias("mark")).collect()
+    return max((r["batch"] + 1 for r in last), default=0), {r["series"]: r["mark"] for r in last}
 
 
-def fetch_after(spark: SparkSession, read: Callable[[str, int], DataFrame], mark: str | None, root: str,
-                pages_at_once: int = PAGES_AT_ONCE) -> DataFrame:
-    """All records after ``mark``, every record if it is None.
+def fetch_each_after(spark: SparkSession, read: Callable[[dict[str, str], int], DataFrame], marks: dict[str, str | None], series: Column,
+                     root: str, pages_at_once: int = PAGES_AT_ONCE) -> DataFrame:
+    """All records of several series, each after its own mark; every record of a series whose mark is None.
 
-    ``read(mark, pages)`` returns the records of the next pages after a mark, with their ``row_id``. Records and progress are
-    kept in ``root``, a folder for this one fetch; called again with it after a stop, the fetch continues.
+    ``read(marks, pages)`` returns the records of the next pages of each series in ``marks``, with their ``row_id``; ``series`` names
+    the series of a record. All series are read together, so many small ones take no more jobs than one. Records and progress are kept in
+    ``root``, a folder for this one fetch; called again with it after a stop, the fetch continues.
     """
     number, reached = stored_progress(spark, root)
-    mark = reached or mark or ""
+    marks = {name: reached.get(name) or mark or "" for name, mark in marks.items()}
     while True:
-        batch = read(mark, pages_at_once)
+        batch = read(marks, pages_at_once)
         path = f"{root}/records/batch={number}"
         batch.write.mode("overwrite").parquet(path)
-        next_mark = greatest_id(spark.read.schema(batch.schema).parquet(path))
-        if next_mark is None:
+        found = spark.read.schema(batch.schema).parquet(path).groupBy(series.alias("series")).agg(F.max("row_id").alias("mark")).collect()
+        marks = {r["series"]: r["mark"] for r in found}
+        if not marks:
             return spark.read.schema(batch.schema).parquet(f"{root}/records").select(*batch.columns)
-        spark.createDataFrame([(number, next_mark)], _MARKS).coalesce(1).write.mode("append").parquet(f"{root}/marks")
-        number, mark = number + 1, next_mark
+        spark.createDataFrame([(number, *r) for r in marks.items()], _MARKS).coalesce(1).write.mode("append").parquet(f"{root}/marks")
+        number += 1
+
+
+def fetch_after(spark: SparkSession, read: Callable[[str, int], DataFrame], mark: str | None, root: str,
+                pages_at_once: int = PAGES_AT_ONCE) -> DataFrame:
+    """:func:`fetch_each_after` for one series, with ``read(mark, pages)``."""
+    return fetch_each_after(spark, lambda marks, pages: read(marks["all"], pages), {"all": mark}, F.lit("all"), root, pages_at_once)

@@ -90,10 +90,18 @@ def read_recorded(spark: SparkSession, root: str, source_id: int, run_no: int, s
     return spark.read.format("paged_api").options(**options).load()
 
 
-def read_all(spark: SparkSession, root: str, apis: list[tuple[int, int, int]], resources: tuple[str, ...], **options) -> DataFrame:
-    """Records of all ``apis``, as :func:`recorded_apis` gives them, in one read: ``source_id``, ``run_no``, ``resource`` and ``record_json``."""
-    each = [{"base_url": f"recorded/{source_id}-{run_no}", "resource": resource, "page_size": size}
-            for source_id, run_no, size in apis for resource in resources]
+def series_name(source_id: int, resource: str) -> str:
+    return f"{source_id}/{resource}"
+
+
+def read_all(spark: SparkSession, root: str, apis: list[tuple[int, int, int]], resources: tuple[str, ...],
+             after: dict[str, str] | None = None, **options) -> DataFrame:
+    """Records of all ``apis``, as :func:`recorded_apis` gives them, in one read: ``source_id``, ``run_no``, ``resource`` and ``record_json``.
+
+    With ``after``, only the series that it names by :func:`series_name` are read, each after the id given for it.
+    """
+    each = [{"base_url": f"recorded/{source_id}-{run_no}", "resource": resource, "page_size": size, "after_id": (after or {}).get(series_name(source_id, resource), "")}
+            for source_id, run_no, size in apis for resource in resources if after is None or series_name(source_id, resource) in after]
     found = read_recorded(spark, root, 0, 0, 0, "", apis=json.dumps(each), **options)
     place = [F.regexp_extract("base_url", r"(-?\d+)-(\d+)$", i) for i in (1, 2)]
     return found.select(place[0].cast("bigint").alias("source_id"), place[1].cast("int").alias("run_no"), "resource", "record_json")

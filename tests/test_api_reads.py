@@ -103,6 +103,15 @@ def test_increment_misses_nothing_when_records_were_withdrawn_and_resumes_after_
     assert incremental.fetch_after(spark, _reader(spark, []), None, new_run_dir(spark, "fetch")).count() == 0
 
 
+def test_increments_of_all_apis_are_read_together(spark, monkeypatch):
+    reads, read = [], recorded.read_recorded
+    monkeypatch.setattr(recorded, "read_recorded", lambda *a, **b: reads.append(a) or read(*a, **b))
+    answers = [(source, *r[1:]) for source in range(4) for run in (1, 2) for r in _responses([_record(i) for i in range(2 * run + source)], run)]
+    new = jobs.incremental_api_fetch(spark, _folder(spark, answers)).collect()
+    assert sorted((r["source_id"], r["row_id"]) for r in new) == [(source, f"row-00{source + i}") for source in range(4) for i in (2, 3)]
+    assert len(reads) == 3  # what was loaded before, what is new, and that nothing follows
+
+
 def test_changes_compare_parsed_values(spark):
     before = {"a": '{"application_number":"1","x":{"p":1,"q":[1,2]},"gone":"v"}', "b": '{"application_number":"2","y":"1"}', "c": '{"application_number":"3"}', "e": '{"z":null,"application_number":"5"}'}
     after = {"a": '{"gone":null,"x":{"q":[1,2],"p":1},"application_number":"1"}', "b": '{"application_number":"2","y":1,"Z":" "}', "d": '{"application_number":"4"}', "e": '{"application_number":"5"}'}
