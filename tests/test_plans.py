@@ -38,6 +38,12 @@ def test_dedup_limits_rows_before_and_after_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
 
 
+def test_whole_applications_are_dealt_to_even_tasks_before_they_are_sorted(spark):
+    steps = [line.lstrip(" :+-").split(" ")[0] for line in _plan(jobs.stg_basic(spark, data_dir("sf0.001"))).splitlines()]
+    from_the_file = steps[::-1]
+    assert from_the_file.index("Exchange") < from_the_file.index("Sort")
+
+
 @pytest.mark.parametrize("name", CORE)
 def test_no_cartesian_product_or_python_udf(spark, no_broadcast, name):
     text = _analyzed_physical(spark, getattr(jobs, name)(spark, data_dir("sf0.001")))
