@@ -361,6 +361,7 @@ def register(spark) -> None:
 def decode_api_records(records, columns: list[str]):
     """Records read by the source as text columns; missing keys NULL, nested values as JSON text."""
     from pyspark.sql import functions as F
-    m = F.from_json("record_json", "map<string,string>", {"mode": "FAILFAST"})
-    return records.select(F.col("record_json").alias("__j"), m.alias("__m")).select(
-        F.col("__m")[":id"].alias("row_id"), *[F.col("__m")[c].alias(c) for c in columns])
+    kind = ", ".join(f"`{c}` string" for c in dict.fromkeys([":id", *columns]))
+    # As a generator, the JSON is parsed once per record. As a column, it would be parsed again for each field.
+    fields = records.select(F.inline(F.array(F.from_json("record_json", kind, {"mode": "FAILFAST"}))))
+    return fields.select(F.col("`:id`").alias("row_id"), *columns)

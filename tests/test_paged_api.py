@@ -129,3 +129,13 @@ def test_stream_reads_only_new_records_across_restarts(spark):
     run()
     ids = sorted(json.loads(r["record_json"])[":id"] for r in spark.read.parquet(out).collect())
     assert ids == [f"row-{i:04d}" for i in range(9)]
+
+
+def test_each_record_is_parsed_once_for_all_its_columns(spark):
+    # A made-up record.
+    records = spark.createDataFrame([('{":id": "row-1", "number": 7, "place": {"x": "1"}, "state": null}',)], "record_json string")
+    found = paged_api.decode_api_records(records, ["number", "place", "state", "year"])
+    assert [tuple(r) for r in found.collect()] == [("row-1", "7", '{"x":"1"}', None, None)]
+    chosen = found.where("number > 5 and year is null")
+    assert chosen.count() == 1
+    assert chosen._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
