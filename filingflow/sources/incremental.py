@@ -8,6 +8,7 @@ written is written again in the same place, so nothing is lost or doubled.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +49,9 @@ def fetch_each_after(spark: SparkSession, read: Callable[[dict[str, str], int],
         marks = {r["series"]: r["mark"] for r in found}
         if not marks:
             return spark.read.schema(batch.schema).parquet(f"{root}/records").select(*batch.columns)
-        spark.createDataFrame([(number, *r) for r in marks.items()], _MARKS).coalesce(1).write.mode("append").parquet(f"{root}/marks")
+        # As one JSON literal, the marks need no Python worker to be written.
+        progress = F.explode(F.from_json(F.lit(json.dumps(marks)), "map<string,string>")).alias("series", "mark")
+        spark.range(0, 1, 1, 1).select(F.lit(number).alias("batch"), progress).write.mode("append").parquet(f"{root}/marks")
         number += 1
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from filingflow import jobs
 from filingflow.plans import loads, loads_sql
@@ -104,6 +106,17 @@ def test_upsert_rewrites_only_receiving_years(spark):
     assert sorted(spark_rows(again), key=str) == sorted(got, key=str)
 
 
+def test_upsert_writes_the_merged_rows_only_to_the_table(spark, monkeypatch):
+    cols = ["application_number", "funding_year", "form_version"]
+    path = new_run_dir(spark, "upsert-once")
+    loads.store_table(spark, spark.range(50).selectExpr("cast(id as string) application_number", "'2025' funding_year", "'Original' form_version"), path, cols)
+    aside = new_run_dir(spark, "upsert-aside")
+    monkeypatch.setattr("filingflow.sources.tables.shared_dir", lambda spark: aside)
+    batch = spark.createDataFrame([("7", "2025", "Original"), ("50", "2025", "Original")], ", ".join(f"{c} string" for c in cols))
+    assert loads.upsert_versions(spark, path, batch, cols, one_per_key=False).count() == 51
+    assert sum(pq.read_metadata(f).num_rows for f in Path(aside).rglob("*.parquet")) == 2
+
+
 def test_history_tables_accumulate_runs(spark):
     from filingflow.sources.tables import append_history, history_path
     df = spark.createDataFrame([("a", 1)], "k string, n int")
