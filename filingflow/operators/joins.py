@@ -69,7 +69,8 @@ def attach_children(parent: DataFrame, child: DataFrame, keys: Sequence[str],
     join reads distinct child keys, which the partial aggregate collapses before the shuffle.
     """
     extra = list(null_safe)
-    p = parent.select(*parent_cols)
+    # As aliases, these columns stay apart from the parents' table where a filter of the children reads it too.
+    p = parent.select(*[F.col(x).alias(x) for x in parent_cols])
     c = child.select(*keys, *[F.col(x).alias(f"__c_{x}") for x in extra], *child_cols)
     cond = [p[k] == c[k] for k in keys] + [p[x].eqNullSafe(c[f"__c_{x}"]) for x in extra]
     matched = join_many(c, p, [(k, k) for k in keys], cond, "inner", [*[p[x] for x in parent_cols], *[c[x] for x in child_cols]])
